@@ -109,3 +109,18 @@ def available_months(mart: DataFrame) -> DataFrame:
     """Months offered by the month control, with the mart's row count for each."""
     return (mart.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
             .orderBy("report_date"))
+
+
+def mapping_conflicts(mapping: DataFrame) -> DataFrame:
+    """Mapping codes with several rows, a NULL or blank label, or a padded label."""
+    label = F.col("commodity_clean")
+    trimmed = strip_space(label)
+    blank = label.isNull() | (trimmed == "")
+    padded = label.isNotNull() & (trimmed != label)
+    agg = mapping.groupBy("hs_code").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.array_sort(F.collect_set(F.when(~blank, trimmed))).alias("labels"),
+        F.max(blank).alias("has_blank"), F.max(padded).alias("has_padding"))
+    return (agg.where((F.col("n_rows") >= 2) | F.col("has_blank") | F.col("has_padding"))
+            .select("hs_code", "n_rows", F.size("labels").cast("bigint").alias("n_labels"), "labels",
+                    "has_blank", "has_padding"))

@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Pages are tens of kilobytes; smaller Arrow batches bound Python worker memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
