@@ -14,11 +14,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescope.operators import extract, ingest
+from tradescope.operators import extract
 from tradescope.plans import pipeline
 from tradescope.plans.warehouse import Warehouse
 from tradescope.schemas import MART_COLUMNS
 from tradescope.session import new_run_dir
+from tradescope.streaming import jobs as streams
 from tradescope.sources.tables import read_table
 
 DEFAULT_YEAR = 2025
@@ -123,6 +124,46 @@ def country_catalogue_history(spark: SparkSession, location: str) -> DataFrame:
     return pipeline.update_catalogue_history(wh, read_table(spark, location, "country_forms"))
 
 
-def loaded_rows(spark: SparkSession, location: str) -> DataFrame:
-    """Typed rows of every accepted lake CSV, without writing."""
-    return ingest.load_raw_files(read_table(spark, location, "raw_files")).where(F.lit(True))
+def stream_ingest_raw_files(spark: SparkSession, location: str) -> DataFrame:
+    """Run the lake ingestion stream over the stored lake; fact rows per table and month after it."""
+    wh = fresh_warehouse(spark, location, "stream-ingest", ("raw_files",))
+    streams.ingest_lake_stream(wh, f"{wh.root}/_checkpoints/ingest")
+    counts = [wh.read(t).groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(t).alias("table_name"), "report_date", "n_rows")
+              for t in ("imports_usd", "imports_quantity")]
+    return counts[0].unionByName(counts[1])
+
+
+def stream_extract_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Land the stored pages and run the extraction stream; the lake's objects after it."""
+    wh = fresh_warehouse(spark, location, "stream-extract", ("raw_files",))
+    landing = streams.land(spark, read_table(spark, location, "report_pages"), f"{wh.root}/_landing/pages")
+    streams.extract_pages_stream(wh, landing, f"{wh.root}/_checkpoints/extract")
+    return wh.read("raw_files").select("path", "size", "uploaded_at")
+
+
+def stream_failure_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Land the stored pages and maintain fetch failure counts per month with a stream."""
+    root = new_run_dir(spark, "stream-failures")
+    landing = streams.land(spark, read_table(spark, location, "report_pages"), f"{root}/_landing/pages")
+    target = f"{root}/failure_counts"
+    streams.failure_counts_stream(spark, landing, f"{root}/_checkpoints/failures", target)
+    return spark.read.parquet(target)
+
+
+def stream_country_month_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Land the value facts and maintain value per country and month with a stream."""
+    root = new_run_dir(spark, "stream-totals")
+    source = streams.land(spark, read_table(spark, location, "imports_usd"), f"{root}/_landing/usd")
+    target = f"{root}/country_month_totals"
+    streams.country_month_totals_stream(spark, source, f"{root}/_checkpoints/totals", target)
+    return spark.read.parquet(target)
+
+
+def stream_refresh_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Keep a stored mart current from the fact tables with a stream; rows and total per month."""
+    wh = fresh_warehouse(spark, location, "stream-mart", ("imports_usd", "imports_quantity"))
+    streams.refresh_mart_stream(wh, f"{wh.root}/_checkpoints/mart")
+    return (wh.read("mart_imports").groupBy("report_date")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.max("total_monthly_imports_usd").alias("total_monthly_imports_usd")))

@@ -94,8 +94,14 @@ class Warehouse:
         return self.table(name)
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows in its canonical column order."""
-        table = self.spark.table(self.ensure(name))
+        """The table's rows in its canonical column order.
+
+        The table's file listing is refreshed first: a stream's micro-batches
+        write through their own session, whose cache this session cannot see.
+        """
+        name_sql = self.ensure(name)
+        self.spark.catalog.refreshTable(name_sql)
+        table = self.spark.table(name_sql)
         return table.select(*[f.name for f in self._schemas[name].fields])
 
     def columns(self, name: str) -> list[str]:

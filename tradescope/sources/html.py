@@ -230,3 +230,29 @@ def report_table_rows(pages: DataFrame) -> DataFrame:
 def form_options(pages: DataFrame) -> DataFrame:
     """Options of the country <select> of each form page, in document order."""
     return pages.select("page_id", "html").mapInPandas(_form_batches, FORM_OPTIONS_SCHEMA)
+
+
+def _status_batches(keep: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            errors = batch["error"] if "error" in batch.columns else [None] * len(batch)
+            statuses = []
+            for html, error in zip(batch["html"], errors):
+                html = None if html is None or (isinstance(html, float) and pd.isna(html)) else html
+                error = None if error is None or (isinstance(error, float) and pd.isna(error)) else error
+                statuses.append(parse_report_page(0, html, error)[0][1])
+            out = batch[keep].copy()
+            out["status"] = statuses
+            yield out
+    return run
+
+
+def report_page_status(pages: DataFrame, keep: list[str]) -> DataFrame:
+    """Each page's ``keep`` columns with its status: 'ok', 'no_table' or 'fetch_error'.
+
+    Works on streaming DataFrames too, since each page is judged on its own.
+    """
+    cols = list(dict.fromkeys([*keep, "html"] + (["error"] if "error" in pages.columns else [])))
+    fields = [f for f in pages.schema.fields if f.name in keep]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", status string"
+    return pages.select(*cols).mapInPandas(_status_batches(keep), schema)
