@@ -31,9 +31,13 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends of names, labels and codes.
+WHITE_SPACE = " \t\n\r\f\x0b\u00a0"
+
+
 def strip_space(c: str | Column) -> Column:
     """Remove all leading and trailing white space (tabs and newlines too)."""
-    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_hs_code(c: str | Column) -> Column:
@@ -41,13 +45,14 @@ def normalize_hs_code(c: str | Column) -> Column:
 
     Trimmed; NULL, empty or 'nan' (any case) become NULL; one trailing '.0'
     is dropped (a lost-float artefact); an all-digit code of odd length gets
-    one leading '0' back. Other text is kept after trimming.
+    one leading '0' back. Other text is kept after trimming. Only plain string
+    functions and one anchored digit check are used, so the expression stays
+    cheap inside generated code.
     """
     t = strip_space(c)
-    t = F.when(t.isNull() | (t == "") | (F.lower(t) == "nan"), F.lit(None)).otherwise(t)
-    t = F.regexp_replace(t, r"\.0$", "")
-    return (F.when(t.rlike("^[0-9]+$") & (F.length(t) % 2 == 1), F.concat(F.lit("0"), t))
-            .otherwise(t))
+    t = F.when(~F.lower(t).isin("", "nan"), t)
+    t = F.when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t)
+    return F.when(t.rlike("^[0-9]+$") & (F.length(t) % 2 == 1), F.concat(F.lit("0"), t)).otherwise(t)
 
 
 def round_half_up(c: str | Column, places: int) -> Column:
