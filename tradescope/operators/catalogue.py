@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradescope.operators.graph import connected_components
 from tradescope.functions import country_slug, display_name, strip_space
 from tradescope.sources.html import form_options
 
@@ -102,34 +103,6 @@ def country_slugs(catalogue: DataFrame) -> DataFrame:
         F.col("country_name").contains("/").alias("unstorable"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Smallest-label propagation over an undirected graph of string nodes.
-
-    ``edges`` has columns src, dst, src_label, dst_label; a label seeds a
-    node (NULL for nodes that must not name a component). Each round is one
-    join and one aggregate, and stops when no label changes. The edge list
-    and every round's labels are checkpointed to the shared folder, so a round
-    never recomputes the inputs and lineage stays one round deep.
-    """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint())
-    labels = (edges.select("src", "src_label").union(edges.select("dst", "dst_label")).toDF("node", "label")
-              .groupBy("node").agg(F.min("label").alias("label")).checkpoint())
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        best = F.least("label", "offer")
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", best.alias("label"),
-                           (~F.col("label").eqNullSafe(best)).alias("_changed"))
-                   .checkpoint())
-        labels = updated.drop("_changed")
-        if updated.where(F.col("_changed")).isEmpty():
-            break
-    return labels
-
-
 def country_identity_components(spark: SparkSession, forms: DataFrame, pages: DataFrame) -> DataFrame:
     """Groups of country codes linked by shared names or by names with the same file slug."""
     option_pairs = valid_options(forms).select("country_code", "country_name")
@@ -139,14 +112,13 @@ def country_identity_components(spark: SparkSession, forms: DataFrame, pages: Da
     code_node = F.concat(F.lit("c:"), F.col("country_code"))
     name_node = F.concat(F.lit("n:"), F.col("country_name"))
     slug_node = F.concat(F.lit("s:"), country_slug("country_name"))
-    code_name = pairs.select(code_node.alias("src"), F.col("country_code").alias("src_label"),
-                             name_node.alias("dst"), F.lit(None).cast("string").alias("dst_label"))
-    name_slug = pairs.select(name_node.alias("src"), F.lit(None).cast("string").alias("src_label"),
-                             slug_node.alias("dst"), F.lit(None).cast("string").alias("dst_label"))
-    labels = connected_components(code_name.unionByName(name_slug))
+    code_name = pairs.select(code_node.alias("src"), name_node.alias("dst"))
+    name_slug = pairs.select(name_node.alias("src"), slug_node.alias("dst"))
+    # Codes sort before names and slugs, so the smallest node of a component is its smallest code.
+    labels = connected_components(code_name.union(name_slug))
     kind = F.substring("node", 1, 2)
-    sizes = (labels.groupBy(F.col("label").alias("component_id"))
+    sizes = (labels.groupBy("component")
              .agg(F.count_if(kind == "c:").alias("n_codes"), F.count_if(kind == "n:").alias("n_names")))
-    codes = labels.where(kind == "c:").select(F.expr("substring(node, 3)").alias("country_code"),
-                                              F.col("label").alias("component_id"))
-    return codes.join(sizes, "component_id").select("country_code", "component_id", "n_codes", "n_names")
+    codes = labels.where(kind == "c:").select(F.expr("substring(node, 3)").alias("country_code"), "component")
+    return codes.join(sizes, "component").select(
+        "country_code", F.expr("substring(component, 3)").alias("component_id"), "n_codes", "n_names")
