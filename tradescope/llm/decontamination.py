@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescope.llm.flat import hash_runs, hash_spans, leftmost_minimum, pieces, spans_where, sums_between
+from tradescope.llm.flat import hash_runs, leftmost_minimum, pieces, sums_between, words
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 
@@ -27,18 +27,6 @@ GRAM = 7
 #: Benchmark text, in characters, that tasks hold at once; a larger benchmark is matched part by part.
 PART_CHARS = 8_000_000
 
-LOWER = bytes(range(256)).lower()
-#: Words are runs of digits, letters and all characters beyond ASCII.
-IN_WORD = np.array([c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 for c in range(256)])
-
-
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of all rows, and where each row's words begin."""
-    folded = np.frombuffer(data.tobytes().translate(LOWER), np.uint8)
-    starts, ends, counts = spans_where(IN_WORD[folded], offsets)
-    return hash_spans(folded, starts, ends), np.concatenate([[0], np.cumsum(counts)])
-
-
 def within(starts: np.ndarray, size: int, rows: np.ndarray) -> np.ndarray:
     """Whether ``size`` words from each start on lie in one row."""
     row = np.searchsorted(rows, starts, "right") - 1

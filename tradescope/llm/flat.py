@@ -55,17 +55,21 @@ def _power(kind: str, base: int, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-               codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    """64-bit hashes of the byte strings [start, end), equal wherever the strings are."""
+def hash_values(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs [start, end) of coded values, equal wherever the runs are."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _power("on", _STEP, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("back", _BACK, len(data) + 1)[starts]
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power("on", _STEP, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power("back", _BACK, len(values) + 1)[starts]
                + (ends - starts).astype(np.uint64))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte strings [start, end), equal wherever the strings are."""
+    return hash_values(BYTE_CODES[data], starts, ends)
+
+
 def spans_where(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Longest stretches of True that stay in one row: starts, ends, and how many each row has."""
     if not len(inside):
@@ -107,3 +111,15 @@ def leftmost_minimum(values: np.ndarray, width: int) -> np.ndarray:
         best, at = np.where(later, best[shift:], best[:n]), np.where(later, at[shift:], at[:n])
         reach += shift
     return at
+
+
+LOWER = bytes(range(256)).lower()
+#: Words are runs of digits, letters and all characters beyond ASCII.
+IN_WORD = np.array([c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 for c in range(256)])
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of all rows, and where each row's words begin."""
+    folded = np.frombuffer(data.tobytes().translate(LOWER), np.uint8)
+    starts, ends, counts = spans_where(IN_WORD[folded], offsets)
+    return hash_spans(folded, starts, ends), np.concatenate([[0], np.cumsum(counts)])
