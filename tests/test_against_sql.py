@@ -5,38 +5,18 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from tradescope.operators import mart_sql
+from tradescope.operators import fact_sql
 from tradescope.plans import queries as q
 
 CASES = {
-    "mart_imports": (q.mart_imports, mart_sql.MART_IMPORTS_SQL),
-    "top_partners": (q.top_partners, mart_sql.TOP_PARTNERS_SQL),
-    "commodity_mix": (q.commodity_mix, mart_sql.COMMODITY_MIX_SQL),
-    "import_pulse": (q.import_pulse, mart_sql.IMPORT_PULSE_SQL),
-    "available_months": (q.available_months, mart_sql.AVAILABLE_MONTHS_SQL),
-    "label_commodities": (q.label_commodities, mart_sql.LABEL_COMMODITIES_SQL),
-    "mart_not_null_tests": (q.mart_not_null_tests, mart_sql.MART_NOT_NULL_TESTS_SQL),
-    "monthly_total_and_share": (q.monthly_total_and_share, mart_sql.MONTHLY_TOTAL_AND_SHARE_SQL),
-    "rank_suppliers": (q.rank_suppliers, mart_sql.RANK_SUPPLIERS_SQL),
-    "rank_commodities": (q.rank_commodities, mart_sql.RANK_COMMODITIES_SQL),
-    "price_proxy": (q.price_proxy, mart_sql.PRICE_PROXY_SQL),
-    "growth_categories": (q.growth_categories, mart_sql.GROWTH_CATEGORIES_SQL),
-    "chapter_rollup": (q.chapter_rollup, mart_sql.CHAPTER_ROLLUP_SQL),
-    "country_month_totals": (q.country_month_totals, mart_sql.COUNTRY_MONTH_TOTALS_SQL),
-    "country_import_share": (q.country_import_share, mart_sql.COUNTRY_IMPORT_SHARE_SQL),
-    "growth_category_distribution": (q.growth_category_distribution,
-                                     mart_sql.GROWTH_CATEGORY_DISTRIBUTION_SQL),
-    "import_volume_by_unit": (q.import_volume_by_unit, mart_sql.IMPORT_VOLUME_BY_UNIT_SQL),
-    "join_value_quantity": (q.join_value_quantity, mart_sql.JOIN_VALUE_QUANTITY_SQL),
-    "commodity_totals": (q.commodity_totals, mart_sql.COMMODITY_TOTALS_SQL),
-    "stage_usd": (q.stage_usd, mart_sql.STAGE_USD_SQL),
-    "stage_quantity": (q.stage_quantity, mart_sql.STAGE_QUANTITY_SQL),
-    "normalize_hs_codes": (q.normalize_hs_codes, mart_sql.NORMALIZE_HS_CODES_SQL),
-    "commodity_label_drift": (q.commodity_label_drift, mart_sql.COMMODITY_LABEL_DRIFT_SQL),
-    "growth_recompute_check": (q.growth_recompute_check, mart_sql.GROWTH_RECOMPUTE_CHECK_SQL),
-    "double_loaded_reports": (q.double_loaded_reports, mart_sql.DOUBLE_LOADED_REPORTS_SQL),
-    "lake_inventory": (q.lake_inventory, mart_sql.LAKE_INVENTORY_SQL),
-    "mapping_conflicts": (q.mapping_conflicts, mart_sql.MAPPING_CONFLICTS_SQL),
+    "stage_usd": (q.stage_usd, fact_sql.STAGE_USD_SQL),
+    "stage_quantity": (q.stage_quantity, fact_sql.STAGE_QUANTITY_SQL),
+    "normalize_hs_codes": (q.normalize_hs_codes, fact_sql.NORMALIZE_HS_CODES_SQL),
+    "commodity_label_drift": (q.commodity_label_drift, fact_sql.COMMODITY_LABEL_DRIFT_SQL),
+    "growth_recompute_check": (q.growth_recompute_check, fact_sql.GROWTH_RECOMPUTE_CHECK_SQL),
+    "double_loaded_reports": (q.double_loaded_reports, fact_sql.DOUBLE_LOADED_REPORTS_SQL),
+    "lake_inventory": (q.lake_inventory, fact_sql.LAKE_INVENTORY_SQL),
+    "mapping_conflicts": (q.mapping_conflicts, fact_sql.MAPPING_CONFLICTS_SQL),
 }
 
 

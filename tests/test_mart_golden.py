@@ -84,7 +84,7 @@ def test_top_partners(mart):
     assert got == {("Alpha", "high_growth"): 40.0, ("Alpha", "moderate_growth"): 15.0,
                    ("Alpha", "decline"): 90.0, ("Beta", "high_growth"): 40.0,
                    ("Beta", "decline"): None, ("Gamma", "stable"): 15.0}
-    totals = {r.country_name: (r.partner_rank, r.country_total_usd) for r in rows}
+    totals = {r.country_name: (r.country_position, r.country_total_usd) for r in rows}
     assert totals == {"Alpha": (1, 145.0), "Beta": (2, 40.0), "Gamma": (3, 15.0)}
 
 

@@ -156,3 +156,9 @@ def python_list_text(arr: str | Column) -> Column:
 def safe_divide(a: str | Column, b: str | Column) -> Column:
     """a / b, NULL when b is 0 or NULL."""
     return F.try_divide(col(a), col(b))
+
+
+def stored_sum(value: Column | str) -> Column:
+    """Exact sum of stored figures with all their decimal places; NULL when all are NULL."""
+    column = F.col(value) if isinstance(value, str) else value
+    return F.sum(column.cast("decimal(38,10)")).cast("double")

@@ -214,20 +214,10 @@ def price_proxy_outliers(mart: DataFrame, factor: float = 10.0) -> DataFrame:
 
 
 def top_supplier_per_commodity(mart: DataFrame) -> DataFrame:
-    """The leading country (or tied countries) of every code in every month.
-
-    Country values are summed per month and code first, so a country's
-    several lines of one code count together; ``n_leaders`` tells ties.
-    """
-    per_country = (mart.where(F.col(VALUE).isNotNull())
-                   .groupBy("report_date", "hs_code", "country_name")
-                   .agg(exact_sum(VALUE).alias("value_usd")))
-    best = (per_country.groupBy("report_date", "hs_code")
-            .agg(F.max("value_usd").alias("value_usd"), F.count(F.lit(1)).alias("n_suppliers")))
-    leaders = per_country.join(best, ["report_date", "hs_code", "value_usd"])
-    n = F.count(F.lit(1)).over(Window.partitionBy("report_date", "hs_code"))
-    return leaders.select("report_date", "hs_code", "country_name", "value_usd", "n_suppliers",
-                          n.alias("n_leaders"))
+    """Mart rows that rank first in their month and code; ``n_tied`` tells how many share the place."""
+    first = mart.where((F.col("country_rank_by_commodity") == 1) & F.col(VALUE).isNotNull())
+    tied = F.count(F.lit(1)).over(Window.partitionBy("report_date", "hs_code"))
+    return first.select("report_date", "hs_code", "country_name", VALUE, tied.alias("n_tied"))
 
 
 def top_commodities_per_country(mart: DataFrame, k: int = 5) -> DataFrame:
@@ -236,45 +226,36 @@ def top_commodities_per_country(mart: DataFrame, k: int = 5) -> DataFrame:
            .groupBy("country_name", F.year("report_date").alias("year"), "hs_code")
            .agg(exact_sum(VALUE).alias("value_usd")))
     order = Window.partitionBy("country_name", "year").orderBy(F.col("value_usd").desc_nulls_last())
-    return (per.withColumn("code_rank", F.rank().over(order))
-            .where(F.col("code_rank") <= k))
+    return per.withColumn("rank", F.rank().over(order).cast("bigint")).where(F.col("rank") <= k)
 
 
 def yearly_partner_totals(mart: DataFrame) -> DataFrame:
     """Yearly value per country, a subtotal per year and a grand total, in one rollup."""
-    rows = mart.withColumn("year", F.year("report_date"))
-    return (rows.rollup("year", "country_name")
-            .agg(exact_sum(VALUE).alias("value_usd"), F.count(F.lit(1)).alias("n_rows"),
-                 F.grouping_id().alias("_g"))
-            .withColumn("level", F.when(F.col("_g") == 0, "country")
-                        .when(F.col("_g") == 1, "year").otherwise("total"))
-            .drop("_g"))
+    level = F.when(F.col("_g") == 0, "country").when(F.col("_g") == 1, "year").otherwise("all")
+    return (mart.withColumn("year", F.year("report_date")).rollup("year", "country_name")
+            .agg(exact_sum(VALUE).alias("value_usd"), F.count(F.lit(1)).alias("n_rows"), F.grouping_id().alias("_g"))
+            .select(level.alias("level"), "year", "country_name", "value_usd", "n_rows"))
 
 
 def unit_value_change(mart: DataFrame) -> DataFrame:
     """Unit value of each (country, code, unit) link against the same month a year earlier."""
-    links = (mart.where(F.col("hs_code").isNotNull() & F.col("unit").isNotNull())
-             .groupBy("report_date", "country_name", "hs_code", "unit")
-             .agg(exact_sum(VALUE).alias("value_usd"), exact_sum(QTY).alias("quantity"))
-             .withColumn("unit_value", round_half_up(
-                 F.try_divide(F.col("value_usd") * 1000000, F.col("quantity")), 6)))
-    before = links.select(F.add_months("report_date", 12).alias("report_date"), "country_name",
-                          "hs_code", "unit", F.col("unit_value").alias("unit_value_year_ago"))
-    joined = links.join(before, ["report_date", "country_name", "hs_code", "unit"])
-    return joined.select(
-        "report_date", "country_name", "hs_code", "unit", "value_usd", "quantity", "unit_value",
-        "unit_value_year_ago",
-        round_half_up(F.try_divide((F.col("unit_value") - F.col("unit_value_year_ago")) * 100,
-                                   F.col("unit_value_year_ago")), 2).alias("change_pct"))
+    key = ["country_name", "hs_code", "unit", "report_date"]
+    priced = mart.where(F.col("hs_code").isNotNull() & F.col("unit").isNotNull()
+                        & F.col("price_proxy_usd_per_unit").isNotNull())
+    links = priced.groupBy(*key).agg(
+        F.try_divide(exact_sum(VALUE) * 1000000, exact_sum(QTY)).alias("unit_value"))
+    before = links.select(*key[:3], F.add_months("report_date", 12).alias("report_date"),
+                          F.col("unit_value").alias("unit_value_year_ago"))
+    change = F.try_divide((F.col("unit_value") - F.col("unit_value_year_ago")) * 100, F.col("unit_value_year_ago"))
+    return links.join(before, key).select(*key, "unit_value", "unit_value_year_ago", change.alias("change_pct"))
 
 
 def value_quantity_coverage(joined: DataFrame) -> DataFrame:
-    """Per month: value rows, how many found a quantity row, and the matched share."""
-    return (joined.groupBy("report_date")
-            .agg(F.count(F.lit(1)).alias("value_rows"),
-                 F.count_if("matched").alias("matched_rows"))
-            .withColumn("matched_pct",
-                        round_half_up(F.col("matched_rows") * 100.0 / F.col("value_rows"), 2)))
+    """Per month: value rows, how many found a quantity row, their share, and their value."""
+    return joined.groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("value_rows"), F.count_if("matched").alias("matched_rows"),
+        round_half_up(F.count_if("matched") * 100.0 / F.count(F.lit(1)), 2).alias("coverage_pct"),
+        exact_sum(F.when(F.col("matched"), F.col(VALUE))).alias("value_matched_usd"))
 
 
 def forecast_commodity_imports(mart: DataFrame, horizon: int = 3) -> DataFrame:

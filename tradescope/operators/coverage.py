@@ -74,7 +74,7 @@ def report_coverage(pages: DataFrame, lake: DataFrame, usd: DataFrame, qty: Data
                      display_name(country_slug(strip_space("country_name"))).alias("country"),
                      F.lit(1).alias("paged")))
     p = F.col("path")
-    in_lake = (lake.where(p.rlike(r"^raw/[0-9]{4}/[0-9]{2}/") & p.endswith(".csv"))
+    in_lake = (lake.where(p.rlike(r"^raw/[0-9]{4}/[0-9]{2}/") & p.rlike("_(usd|quantity)[.]csv$"))
                .select("path", *path_columns())
                .select("year", "month", F.col("country_name").alias("country"), F.lit(1).alias("in_lake")))
     loaded = (usd.select("year", "month", "country_name").unionByName(qty.select("year", "month", "country_name"))

@@ -104,7 +104,7 @@ def new_reports(outcomes: DataFrame, lake: DataFrame) -> DataFrame:
     """Reports fetched with a table whose lake object does not exist yet (first write wins)."""
     fresh = _fresh_reports(outcomes, lake)
     return fresh.select(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
-                        "country_name", F.col("metric").cast("int").alias("metric"), "path",
+                        strip_space("country_name").alias("country_name"), F.col("metric").cast("int").alias("metric"), "path",
                         "page_id", "fetched_at")
 
 
@@ -203,7 +203,8 @@ def report_revisions(pages: DataFrame, lake: DataFrame) -> DataFrame:
                    .where(F.col("hs_code").isNotNull()))
     pairs = (page_rows.select("path", "page_id").distinct()
              .join(object_rows.select("path").distinct(), "path"))
-    on_page = page_rows.withColumn("in_page", F.lit(True))
+    on_page = (page_rows.where(F.lower("hs_code") != "total").join(lake.select("path").distinct(), "path", "left_semi")
+               .withColumn("in_page", F.lit(True)))
     in_object = object_rows.join(pairs, "path").withColumn("in_object", F.lit(True))
     both = on_page.join(in_object, ["path", "page_id", "hs_code"], "full")
     counts = both.groupBy("path", "page_id").agg(

@@ -109,6 +109,14 @@ def price_proxy(value: Column, qty: Column) -> Column:
     return round_half_up(F.try_divide(value * 1000000, qty), 6)
 
 
+def matched_rows(usd_facts: DataFrame, qty_facts: DataFrame) -> DataFrame:
+    """The mart's rows without month totals, shares and ranks, so each fact table is read once."""
+    return keep_measured(join_value_quantity(usd_facts, qty_facts)).select(
+        *MART_COLUMNS[:17], price_proxy(F.col(VALUE), F.col(QTY)).alias("price_proxy_usd_per_unit"),
+        growth_bucket("month_growth_pct").alias("growth_category"),
+        growth_bucket("ytd_growth_pct").alias("ytd_growth_category"))
+
+
 def enrich(joined: DataFrame) -> DataFrame:
     """Totals, shares, ranks, price and growth buckets over matched rows."""
     code_totals = commodity_totals(joined)

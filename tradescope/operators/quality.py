@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradescope.functions import exact_sum, month_start, normalize_hs_code, round_half_up
+from tradescope.functions import exact_sum, month_start, normalize_hs_code, round_half_up, stored_sum
 from tradescope.operators.staging import MATCH_KEYS, detail_rows
 from tradescope.schemas import MEASURES
 
@@ -142,7 +142,7 @@ def unit_conflicts(qty: DataFrame) -> DataFrame:
     rows = detail_rows(qty)
     return (rows.groupBy(*MATCH_KEYS)
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.array_sort(F.collect_set(F.coalesce("unit", F.lit("")))).alias("units"))
+                 F.array_sort(F.collect_set("unit")).alias("units"))
             .where(F.size("units") > 1)
             .select("country_name", month_start("year", "month").alias("report_date"), "hs_code",
                     "commodity", F.size("units").cast("bigint").alias("n_units"), "units", "n_rows"))
@@ -172,52 +172,31 @@ def missing_months_per_country(usd: DataFrame) -> DataFrame:
 
 
 def total_row_reconciliation(usd: DataFrame, qty: DataFrame) -> DataFrame:
-    """Each report's stated total row against the sum of its detail rows.
-
-    Lines are rounded to two places in the report, so the sum may drift from
-    the stated total by up to half a cent per line; larger gaps are flagged.
-    """
-    cols = ["country_name", "report_date", "sno", "month_curr_year"]
-    rows = _tagged(usd, qty, cols).where(F.col("country_name").isNotNull())
+    """Each report's stated total row against the sum of its detail rows, as stored."""
     key = ["table_name", "country_name", "report_date"]
+    rows = _tagged(usd, qty, ["country_name", "report_date", "sno", "month_curr_year"])
     is_total = F.col("sno").isNull()
-    agg = rows.groupBy(*key).agg(
+    sums = rows.groupBy(*key).agg(
         F.count_if(is_total).alias("n_total_rows"),
-        F.count_if(~is_total).alias("n_detail_rows"),
-        exact_sum(F.when(is_total, F.round("month_curr_year", 2))).alias("stated_total"),
-        exact_sum(F.when(~is_total, F.round("month_curr_year", 2))).alias("detail_sum"))
-    diff = F.col("stated_total") - F.coalesce(F.col("detail_sum"), F.lit(0.0))
-    tolerance = F.col("n_detail_rows") * 0.005 + 0.01
-    return agg.select(
-        *key, "n_total_rows", "n_detail_rows", "stated_total", "detail_sum",
-        round_half_up(diff, 2).alias("difference"),
-        F.when(F.col("n_total_rows") == 0, "no_total")
-        .when(F.col("stated_total").isNull(), "no_stated_value")
-        .when(F.abs(diff) <= tolerance, "match").otherwise("mismatch").alias("status"))
-
-
-def yoy_from_history(usd: DataFrame, tolerance: float = GROWTH_TOLERANCE) -> DataFrame:
-    """Stated prior-year value of each value row against the value loaded a year earlier.
-
-    The history side is reduced to one figure per country, code and month (the
-    largest current value among its loaded lines, which equals the only one
-    when the report was loaded once) before the equi-join.
+        stored_sum(F.when(is_total, F.col("month_curr_year"))).alias("stated_total"),
+        stored_sum(F.when(~is_total, F.col("month_curr_year"))).alias("detail_sum"))
+    return sums.withColumn("diff", F.col("stated_total") - F.col("detail_sum"))
+
+
+def yoy_from_history(usd: DataFrame) -> DataFrame:
+    """Stated prior-year value of each country, code and month against the value loaded a year earlier.
+
+    Repeated lines count by their first value: smallest line number, then smallest value.
     """
-    rows = detail_rows(usd).select("country_name", "hs_code", "report_date", "sno",
-                                   "month_prev_year", "month_curr_year")
-    history = (rows.groupBy("country_name", "hs_code", F.add_months("report_date", 12)
-                            .alias("report_date"))
-               .agg(F.max("month_curr_year").alias("loaded_prev_year"),
-                    F.count(F.lit(1)).alias("history_rows")))
-    joined = rows.where(F.col("hs_code").isNotNull()).join(
-        history, ["country_name", "hs_code", "report_date"], "left")
-    diff = F.col("month_prev_year") - F.col("loaded_prev_year")
-    status = (F.when(F.col("history_rows").isNull(), "no_history")
-              .when(F.col("month_prev_year").isNull() | F.col("loaded_prev_year").isNull(), "missing_value")
-              .when(F.abs(diff) <= tolerance, "match").otherwise("differs"))
-    return joined.select("country_name", "report_date", "hs_code", "sno",
-                         F.col("month_prev_year").alias("stated_prev_year"), "loaded_prev_year",
-                         round_half_up(diff, 2).alias("difference"), status.alias("status"))
+    key = ["country_name", "hs_code", "report_date"]
+    lines = detail_rows(usd).where(F.col("hs_code").isNotNull())
+    value = F.col("month_curr_year")
+    first = lines.groupBy(*key).agg(F.min(F.struct(
+        "sno", value.isNull().alias("blank"), value.alias("now"), F.col("month_prev_year").alias("before"))).alias("_line"))
+    history = first.select(*key[:2], F.add_months("report_date", 12).alias("report_date"),
+                           F.col("_line.now").alias("loaded_prev"))
+    joined = first.select(*key, F.col("_line.before").alias("stated_prev")).join(history, key, "left")
+    return joined.withColumn("matches", round_half_up("stated_prev", 2) == round_half_up("loaded_prev", 2))
 
 
 def fiscal_ytd_consistency(usd: DataFrame, qty: DataFrame, first_month: int = 4,
@@ -242,7 +221,7 @@ def fiscal_ytd_consistency(usd: DataFrame, qty: DataFrame, first_month: int = 4,
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = lines.select(
         *key, "report_date", "fiscal_year", "fiscal_month", "month_value", "stated_ytd",
-        F.sum(F.col("month_value").cast("decimal(28,2)")).over(order).cast("double").alias("running_sum"),
+        F.sum(F.col("month_value").cast("decimal(38,10)")).over(order).cast("double").alias("running_sum"),
         F.count(F.lit(1)).over(order).alias("months_present"))
     diff = F.col("stated_ytd") - F.col("running_sum")
     status = (F.when(F.col("months_present") < F.col("fiscal_month"), "incomplete")

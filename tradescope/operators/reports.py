@@ -47,10 +47,9 @@ def top_partners(mart: DataFrame, k: int = DEFAULT_TOP_PARTNERS,
            .limit(k))
     # The window runs over the k rows left after the limit.
     order = Window.orderBy(F.col("country_total_usd").desc_nulls_last(), F.col("country_name"))
-    ranked = top.withColumn("partner_rank", F.row_number().over(order))
+    ranked = top.withColumn("country_position", F.row_number().over(order))
     return (ranked.join(partner_breakdown(rows), "country_name", "left")
-            .select("partner_rank", "country_name", "country_total_usd",
-                    "growth_category", "total_usd"))
+            .select("country_name", "growth_category", "total_usd", "country_total_usd", "country_position"))
 
 
 def clean_labels(mapping: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescope.functions import stored_sum
 from tradescope.operators import extract
 from tradescope.plans import pipeline
 from tradescope.plans.warehouse import Warehouse
@@ -128,9 +129,10 @@ def stream_ingest_raw_files(spark: SparkSession, location: str) -> DataFrame:
     """Run the lake ingestion stream over the stored lake; fact rows per table and month after it."""
     wh = fresh_warehouse(spark, location, "stream-ingest", ("raw_files",))
     streams.ingest_lake_stream(wh, f"{wh.root}/_checkpoints/ingest")
-    counts = [wh.read(t).groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows"))
-              .select(F.lit(t).alias("table_name"), "report_date", "n_rows")
-              for t in ("imports_usd", "imports_quantity")]
+    counts = [wh.read(t).groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), stored_sum("month_curr_year").alias("value_sum"))
+              .select("report_date", F.lit(metric).alias("metric"), "n_rows", "value_sum")
+              for t, metric in (("imports_usd", "usd"), ("imports_quantity", "quantity"))]
     return counts[0].unionByName(counts[1])
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescope.functions import target_period
 from tradescope.operators import analytics, catalogue, coverage, extract, ingest, quality, reports, staging
 from tradescope.operators import mart as mart_ops
 from tradescope.sources.tables import read_facts, read_table
@@ -21,9 +20,14 @@ def mart_imports(spark: SparkSession, location: str) -> DataFrame:
     return mart_ops.build_mart(usd, qty)
 
 
+def _matched(spark: SparkSession, location: str) -> DataFrame:
+    """The mart's rows for analyses that need no month totals, shares or ranks."""
+    return mart_ops.matched_rows(*read_facts(spark, location))
+
+
 def top_partners(spark: SparkSession, location: str) -> DataFrame:
     """The 15 largest supplying countries by value, each split by growth category."""
-    return reports.top_partners(mart_imports(spark, location))
+    return reports.top_partners(_matched(spark, location))
 
 
 def commodity_mix(spark: SparkSession, location: str) -> DataFrame:
@@ -34,17 +38,17 @@ def commodity_mix(spark: SparkSession, location: str) -> DataFrame:
 
 def import_pulse(spark: SparkSession, location: str) -> DataFrame:
     """Total value and volume per month, in time order."""
-    return reports.import_pulse(mart_imports(spark, location))
+    return reports.import_pulse(_matched(spark, location))
 
 
 def available_months(spark: SparkSession, location: str) -> DataFrame:
     """Months in the mart with their row counts."""
-    return reports.available_months(mart_imports(spark, location))
+    return reports.available_months(_matched(spark, location))
 
 
 def label_commodities(spark: SparkSession, location: str) -> DataFrame:
     """Clean label of every distinct code and label in the mart."""
-    return reports.label_commodities(mart_imports(spark, location),
+    return reports.label_commodities(_matched(spark, location),
                                      read_table(spark, location, "hs_code_mapping"))
 
 
@@ -68,7 +72,7 @@ def _forms(spark: SparkSession, location: str) -> DataFrame:
 
 def mart_not_null_tests(spark: SparkSession, location: str) -> DataFrame:
     """The mart's three not-null data tests."""
-    return analytics.mart_not_null_tests(mart_imports(spark, location))
+    return analytics.mart_not_null_tests(_matched(spark, location))
 
 
 def stage_usd(spark: SparkSession, location: str) -> DataFrame:
@@ -112,42 +116,42 @@ def rank_commodities(spark: SparkSession, location: str) -> DataFrame:
 
 def price_proxy(spark: SparkSession, location: str) -> DataFrame:
     """Unit price of each mart row."""
-    return analytics.price_proxy(mart_imports(spark, location))
+    return analytics.price_proxy(_matched(spark, location))
 
 
 def growth_categories(spark: SparkSession, location: str) -> DataFrame:
     """Growth buckets of each mart row."""
-    return analytics.growth_categories(mart_imports(spark, location))
+    return analytics.growth_categories(_matched(spark, location))
 
 
 def chapter_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Mart rolled up to two-digit chapters per country and month."""
-    return analytics.chapter_rollup(mart_imports(spark, location))
+    return analytics.chapter_rollup(_matched(spark, location))
 
 
 def country_month_totals(spark: SparkSession, location: str) -> DataFrame:
     """Value, lines and codes per country and month."""
-    return analytics.country_month_totals(mart_imports(spark, location))
+    return analytics.country_month_totals(_matched(spark, location))
 
 
 def country_import_share(spark: SparkSession, location: str) -> DataFrame:
     """Country shares of monthly value and their ranks."""
-    return analytics.country_import_share(mart_imports(spark, location))
+    return analytics.country_import_share(_matched(spark, location))
 
 
 def partner_concentration(spark: SparkSession, location: str) -> DataFrame:
     """Herfindahl index of supply per month and code."""
-    return analytics.partner_concentration(mart_imports(spark, location))
+    return analytics.partner_concentration(_matched(spark, location))
 
 
 def growth_category_distribution(spark: SparkSession, location: str) -> DataFrame:
     """Rows and value per growth category and month."""
-    return analytics.growth_category_distribution(mart_imports(spark, location))
+    return analytics.growth_category_distribution(_matched(spark, location))
 
 
 def import_volume_by_unit(spark: SparkSession, location: str) -> DataFrame:
     """Quantity and value per month and unit."""
-    return analytics.import_volume_by_unit(mart_imports(spark, location))
+    return analytics.import_volume_by_unit(_matched(spark, location))
 
 
 def commodity_rank_movers(spark: SparkSession, location: str) -> DataFrame:
@@ -157,22 +161,22 @@ def commodity_rank_movers(spark: SparkSession, location: str) -> DataFrame:
 
 def new_and_lost_suppliers(spark: SparkSession, location: str) -> DataFrame:
     """Supply links gained or lost against a year earlier."""
-    return analytics.new_and_lost_suppliers(mart_imports(spark, location))
+    return analytics.new_and_lost_suppliers(_matched(spark, location))
 
 
 def approx_distinct_suppliers(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct suppliers per code."""
-    return analytics.approx_distinct_suppliers(mart_imports(spark, location))
+    return analytics.approx_distinct_suppliers(_matched(spark, location))
 
 
 def approx_price_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate median and 90th percentile unit price per unit."""
-    return analytics.approx_price_quantiles(mart_imports(spark, location))
+    return analytics.approx_price_quantiles(_matched(spark, location))
 
 
 def price_proxy_outliers(spark: SparkSession, location: str) -> DataFrame:
     """Rows priced tenfold away from their code-unit median."""
-    return analytics.price_proxy_outliers(mart_imports(spark, location))
+    return analytics.price_proxy_outliers(_matched(spark, location))
 
 
 def top_supplier_per_commodity(spark: SparkSession, location: str) -> DataFrame:
@@ -182,17 +186,17 @@ def top_supplier_per_commodity(spark: SparkSession, location: str) -> DataFrame:
 
 def top_commodities_per_country(spark: SparkSession, location: str) -> DataFrame:
     """Each country's five largest codes per year."""
-    return analytics.top_commodities_per_country(mart_imports(spark, location))
+    return analytics.top_commodities_per_country(_matched(spark, location))
 
 
 def yearly_partner_totals(spark: SparkSession, location: str) -> DataFrame:
     """Yearly country totals with year subtotals and a grand total."""
-    return analytics.yearly_partner_totals(mart_imports(spark, location))
+    return analytics.yearly_partner_totals(_matched(spark, location))
 
 
 def unit_value_change(spark: SparkSession, location: str) -> DataFrame:
     """Unit values against the same month a year earlier."""
-    return analytics.unit_value_change(mart_imports(spark, location))
+    return analytics.unit_value_change(_matched(spark, location))
 
 
 def value_quantity_coverage(spark: SparkSession, location: str) -> DataFrame:
@@ -203,12 +207,12 @@ def value_quantity_coverage(spark: SparkSession, location: str) -> DataFrame:
 
 def forecast_commodity_imports(spark: SparkSession, location: str) -> DataFrame:
     """Three-month value forecast per chapter."""
-    return analytics.forecast_commodity_imports(mart_imports(spark, location))
+    return analytics.forecast_commodity_imports(_matched(spark, location))
 
 
 def value_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     """Unusual values or unit prices per country, code and month."""
-    return analytics.value_anomaly_scores(mart_imports(spark, location))
+    return analytics.value_anomaly_scores(_matched(spark, location))
 
 
 # Fact-level quality checks.
@@ -388,9 +392,11 @@ def report_coverage(spark: SparkSession, location: str) -> DataFrame:
     return coverage.report_coverage(_pages(spark, location), _lake(spark, location), usd, qty)
 
 
-def target_periods(spark: SparkSession, location: str) -> DataFrame:
-    """Report month each fetch date would target under the three-month lag."""
-    pages = _pages(spark, location)
-    dates = pages.select(F.to_date("fetched_at").alias("run_date")).distinct()
-    period = target_period(F.col("run_date"))
-    return dates.select("run_date", F.year(period).alias("year"), F.month(period).alias("month"))
+def target_periods(spark: SparkSession, location: str, lag: int = 3) -> DataFrame:
+    """Report month each fetch date should target under the publication lag, and how many fetches did."""
+    fetches = _pages(spark, location).select("year", "month", F.to_date("fetched_at").alias("run_date"))
+    target = F.add_months(F.trunc("run_date", "month"), -lag)
+    on_target = (F.col("year") == F.year(target)) & (F.col("month") == F.month(target))
+    return (fetches.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_fetches"), F.count_if(on_target).alias("n_on_target"))
+            .select("run_date", F.year(target).alias("target_year"), F.month(target).alias("target_month"),
+                    "n_fetches", "n_on_target"))

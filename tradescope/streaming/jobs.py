@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope import schemas
-from tradescope.functions import exact_sum, round_half_up
+from tradescope.functions import stored_sum
 from tradescope.operators import extract, ingest
 from tradescope.plans import pipeline
 from tradescope.plans.warehouse import Warehouse
@@ -85,20 +85,20 @@ def extract_pages_stream(wh: Warehouse, landing: str, checkpoint: str) -> None:
 def failure_counts_stream(spark: SparkSession, landing: str, checkpoint: str, target: str) -> None:
     """Maintain fetches and failures per report month while pages arrive.
 
-    The running aggregate (one row per month) is written whole after each batch.
+    The running state holds one row for each report, so that a late success clears an earlier failure.
     """
     pages = spark.readStream.schema(REPORT_PAGES_SCHEMA).parquet(landing)
-    status = report_page_status(pages, ["page_id", "year", "month"])
-    counts = (status.groupBy("year", "month")
-              .agg(F.count(F.lit(1)).alias("fetches"),
-                   F.count_if(F.col("status") != "ok").alias("failures"),
-                   F.count_if(F.col("status") == "fetch_error").alias("fetch_errors"),
-                   F.count_if(F.col("status") == "no_table").alias("no_table")))
+    status = report_page_status(pages, ["page_id", "year", "month", "country_code", "metric"])
+    reports = status.groupBy("year", "month", "country_code", "metric").agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if(F.col("status") != "ok").alias("failures"))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
+            F.sum("fetches").alias("n_fetches"), F.sum("failures").alias("n_failed_fetches"),
+            F.count_if(F.col("fetches") == F.col("failures")).alias("n_failed_reports")
+        ).write.mode("overwrite").parquet(target)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(apply)
+    _run(reports.writeStream.outputMode("complete").foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -108,8 +108,7 @@ def country_month_totals_stream(spark: SparkSession, source: str, checkpoint: st
     detail = rows.where(F.col("sno").isNotNull() & F.col("country_name").isNotNull()
                         & F.col("commodity").isNotNull())
     totals = (detail.groupBy("country_name", "report_date")
-              .agg(exact_sum(round_half_up("month_curr_year", 2)).alias("value_usd"),
-                   F.count(F.lit(1)).alias("n_lines")))
+              .agg(stored_sum("month_curr_year").alias("value_usd"), F.count(F.lit(1)).alias("n_rows")))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
@@ -147,8 +146,7 @@ def country_month_totals_batch(usd: DataFrame) -> DataFrame:
     detail = usd.where(F.col("sno").isNotNull() & F.col("country_name").isNotNull()
                        & F.col("commodity").isNotNull())
     return (detail.groupBy("country_name", "report_date")
-            .agg(exact_sum(round_half_up("month_curr_year", 2)).alias("value_usd"),
-                 F.count(F.lit(1)).alias("n_lines")))
+            .agg(stored_sum("month_curr_year").alias("value_usd"), F.count(F.lit(1)).alias("n_rows")))
 
 
 def month_list(rows: DataFrame) -> list[date]:
