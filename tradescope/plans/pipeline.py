@@ -38,10 +38,8 @@ def store_months(wh: Warehouse, pages: DataFrame, year: int, months: Iterable[in
     objects = objects.checkpoint()
     failures = failures.checkpoint()
     wh.append("raw_files", objects)
-    touched = [{"year": year, "month": m} for m in months]
-    failed_months = {(r.year, r.month) for r in failures.select("year", "month").distinct().collect()}
-    wh.replace_partitions("failures", failures,
-                          [t for t in touched if (t["year"], t["month"]) in failed_months])
+    # A month without new failures loses its old log.
+    wh.replace_partitions("failures", failures, [{"year": year, "month": m} for m in months])
     return counts
 
 
@@ -233,7 +231,7 @@ def write_quarantine(wh: Warehouse) -> DataFrame:
     rows = quality.invalid_fact_rows(wh.read("imports_usd"), wh.read("imports_quantity"))
     target = wh.location("quarantine")
     rows.write.mode("overwrite").partitionBy("table_name").parquet(target)
-    return wh.spark.read.parquet(target).select(
+    return wh.spark.read.schema(rows.schema).parquet(target).select(
         "table_name", "country_name", "report_date", "sno", "hs_code", "commodity", "reason")
 
 

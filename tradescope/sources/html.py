@@ -240,7 +240,8 @@ def _status_batches(keep: list[str]):
             for html, error in zip(batch["html"], errors):
                 html = None if html is None or (isinstance(html, float) and pd.isna(html)) else html
                 error = None if error is None or (isinstance(error, float) and pd.isna(error)) else error
-                statuses.append(parse_report_page(0, html, error)[0][1])
+                rows = parse_report_page(0, html, error)
+                statuses.append(rows[0][1] if rows else "ok")  # a report table without rows
             out = batch[keep].copy()
             out["status"] = statuses
             yield out
