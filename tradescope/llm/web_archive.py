@@ -63,7 +63,8 @@ def record_id(*parts: str) -> str:
 
 def page_text(page: str) -> str:
     """Visible text with a line for each block element."""
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", re.sub(r"\s+", " ", page)))))
+    page = page.replace("\r", " ").replace("\n", " ")
+    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
