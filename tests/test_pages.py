@@ -67,6 +67,43 @@ def test_store_renders_loadable_csv(spark):
     assert ingest.skipped_files(tokens).count() == 2
 
 
+def test_outcome_of_each_report(spark):
+    from tradescope.schemas import LAKE_OBJECTS
+    empty = REPORT.split("<tbody>")[0] + "</table>"
+    first, second = datetime(2025, 4, 1), datetime(2025, 4, 2)
+    # Invented fetches: a name with a slash, a padded one, two names with one path, and a table without rows.
+    rows = [(1, "A/B", first, REPORT, None), (2, " GAMMA ", first, None, "Timeout"), (3, "GAMMA", second, REPORT, None),
+            (4, "DEL-TA", second, REPORT, None), (5, "DEL TA", first, REPORT, None), (6, "EMPTY", first, empty, None),
+            (7, "KEPT", first, REPORT, None), (8, "LOST", first, "<p>busy</p>", None), (9, "LOST", second, None, "Timeout")]
+    pages = spark.createDataFrame(
+        [(k, 2025, 1, "1", name, 1, at, html, error) for k, name, at, html, error in rows], _pages(spark).schema)
+    lake = spark.createDataFrame([("raw/2025/01/kept_usd.csv", "", 0, first)], LAKE_OBJECTS)
+    objects, outcomes, _ = extract.store_raw_reports(pages, lake)
+    assert {r.country_name: (r.outcome, r.reason) for r in outcomes.collect()} == {
+        "A/B": ("failed", "No table returned"), "GAMMA": ("stored", None), "DEL-TA": ("exists", None),
+        "DEL TA": ("stored", None), "EMPTY": ("stored", None), "KEPT": ("exists", None), "LOST": ("failed", "Timeout")}
+    bodies = {r.path: r.body for r in objects.collect()}
+    assert set(bodies) == {f"raw/2025/01/{x}_usd.csv" for x in ("gamma", "del_ta", "empty")}
+    assert bodies["raw/2025/01/empty_usd.csv"] == "S.No.,HSCode,Commodity,Jan-2025\n"
+
+
+def test_stream_keeps_failures_and_outcomes_of_earlier_batches(spark):
+    from tradescope.plans.warehouse import Warehouse
+    from tradescope.session import new_run_dir
+    from tradescope.streaming import jobs
+    wh = Warehouse(spark, new_run_dir(spark, "stream-test"))
+    pages = _pages(spark)
+    late = pages.where("page_id = 1").selectExpr(
+        "10L page_id", "year", "month", "'11' country_code", "'BETA' country_name", "metric", "fetched_at", "html", "error")
+    for batch in (pages.where("page_id < 3"), pages.where("page_id >= 3").union(late)):
+        batch.write.mode("append").parquet(f"{wh.root}/landing")
+        jobs.extract_pages_stream(wh, f"{wh.root}/landing", f"{wh.root}/progress")
+    assert {(r.country_name, r.metric): r.outcome for r in jobs.extracted_reports(wh).collect()} == {
+        ("ALPHA", 1): "stored", ("ALPHA", 2): "stored", ("BETA", 1): "stored", ("BETA", 2): "failed"}
+    assert {r.page_id for r in wh.read("failures").collect()} == {2, 3}
+    assert wh.read("raw_files").count() == 3
+
+
 def test_catalogue(spark):
     forms = spark.createDataFrame([(1, datetime(2025, 1, 1), FORM)], "page_id bigint, fetched_at timestamp, html string")
     got = {r.country_code: r.country_name for r in catalogue.extract_country_catalogue(forms).collect()}

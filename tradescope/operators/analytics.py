@@ -262,29 +262,29 @@ def forecast_commodity_imports(mart: DataFrame, horizon: int = 3) -> DataFrame:
     """Seasonal forecast of value per two-digit chapter for the next ``horizon`` months.
 
     The forecast for a month is the same month a year earlier scaled by the
-    chapter's trailing twelve-month growth (sum of the last twelve months over
-    the twelve before). Everything is a join or aggregate over the chapter x
-    month series; no row leaves the executors.
+    chapter's growth over the last twelve months. Growth compares only months
+    that are loaded in both years; without such a month a year earlier, the
+    forecast is the mean of the last twelve months. All chapters start after
+    the last loaded month; one without values in the year before has no forecast.
     """
     series = (mart.where(F.col("hs_code").isNotNull())
               .groupBy(F.substring("hs_code", 1, 2).alias("chapter"), "report_date")
               .agg(exact_sum(VALUE).alias("value_usd")))
-    last = series.groupBy("chapter").agg(F.max("report_date").alias("last_date"))
-    with_last = series.join(last, "chapter")
-    age = F.months_between("last_date", "report_date").cast("int")
-    trend = (with_last.groupBy("chapter", "last_date").agg(
-        F.sum(F.when(age < 12, F.col("value_usd"))).alias("recent"),
-        F.sum(F.when((age >= 12) & (age < 24), F.col("value_usd"))).alias("previous")))
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    targets = trend.select("chapter", "last_date", "recent", "previous", steps)
-    targets = targets.withColumn("report_date", F.add_months("last_date", F.col("horizon")))
     seasonal = series.select("chapter", F.add_months("report_date", 12).alias("report_date"),
                              F.col("value_usd").alias("same_month_last_year"))
+    last = series.select(F.max("report_date")).scalar()
+    both = F.col("same_month_last_year").isNotNull()
+    trend = series.join(seasonal, ["chapter", "report_date"], "left").where(
+        F.col("report_date") > F.add_months(last, -12)).groupBy("chapter").agg(
+        F.avg("value_usd").alias("mean"), F.sum(F.when(both, F.col("value_usd"))).alias("recent"),
+        F.sum("same_month_last_year").alias("previous"))
+    targets = trend.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
+        "report_date", F.add_months(last, F.col("horizon")))
     growth = F.coalesce(F.try_divide(F.col("recent"), F.col("previous")), F.lit(1.0))
-    level = F.coalesce(F.col("same_month_last_year"), F.col("recent") / 12)
+    forecast = F.coalesce(F.col("same_month_last_year") * growth, F.col("mean"))
     return (targets.join(seasonal, ["chapter", "report_date"], "left")
             .select("chapter", "report_date", "horizon",
-                    round_half_up(level * growth, 2).alias("forecast_usd"),
+                    round_half_up(forecast, 2).alias("forecast_usd"),
                     F.col("same_month_last_year"),
                     round_half_up(growth, 4).alias("trend_ratio")))
 

@@ -137,37 +137,53 @@ def render_csv(parsed: DataFrame, page_ids: DataFrame) -> DataFrame:
     return bodies.select("page_id", text.alias("body"))
 
 
+def report_outcomes(fetches: DataFrame, lake: DataFrame) -> DataFrame:
+    """What becomes of each report (year, month, trimmed name, metric), with its earliest usable fetch.
+
+    'failed': no fetch has a table, or the name holds a slash and makes no file name. 'exists': the lake, or
+    a report of this run that was fetched earlier, has the path. Else 'stored'.
+    """
+    fetch = F.struct("fetched_at", "page_id")
+    reports = fetches.groupBy(
+        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        strip_space("country_name").alias("country_name"), F.col("metric").cast("int").alias("metric")).agg(
+        F.min(F.when(F.col("has_table"), fetch)).alias("first"), F.max_by("reason", fetch).alias("error"))
+    failed = F.col("first").isNull() | F.coalesce(F.col("country_name").contains("/"), F.lit(True))
+    reports = reports.withColumns({
+        "path": report_path(F.col("country_name"), F.col("year"), F.col("month"), F.col("metric")), "failed": failed})
+    winners = reports.where(~F.col("failed")).groupBy("path").agg(F.min("first").alias("winner")).join(
+        lake.select("path"), "path", "left_anti")
+    stores = F.coalesce(F.col("first") == F.col("winner"), F.lit(False))
+    return reports.join(winners, "path", "left").select(
+        "year", "month", "country_name", "metric", "path",
+        F.when(F.col("failed"), "failed").when(stores, "stored").otherwise("exists").alias("outcome"),
+        F.when(F.col("failed"), F.coalesce("error", F.lit(NO_TABLE_REASON))).alias("reason"),
+        F.col("first.page_id").alias("page_id"), F.col("first.fetched_at").alias("fetched_at"))
+
+
 def store_raw_reports(pages: DataFrame, lake: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Plan the lake objects, outcomes and failures of a batch of fetched pages.
 
     Returns (objects, outcomes, failures): new lake objects for reports whose
-    path is not yet in the lake; one outcome per report ('stored', 'existing'
-    or 'failed'); one failure line per failed fetch. Nothing is written here.
+    path is not yet in the lake; one outcome per report ('stored', 'exists'
+    or 'failed'); one failure line per failed fetch. Pages are parsed once; no table is changed here.
     """
-    parsed = report_table_rows(pages)
+    parsed = report_table_rows(pages).checkpoint()
     fetches = page_outcomes(pages, parsed)
-    fresh = _fresh_reports(fetches, lake)
-    bodies = render_csv(parsed, fresh)
-    objects = (fresh.join(bodies, "page_id")
+    outcomes = report_outcomes(fetches, lake).checkpoint()
+    fresh = outcomes.where("outcome = 'stored'")
+    objects = (fresh.join(render_csv(parsed, fresh), "page_id")
                .select("path", "body", F.octet_length("body").cast("bigint").alias("size"),
                        F.col("fetched_at").alias("uploaded_at")))
-    per_report = (fetches.groupBy(*REPORT_KEY)
-                  .agg(F.max("has_table").alias("ok"), F.min("country_name").alias("country_name")))
-    stored = fresh.select(*REPORT_KEY, F.lit(True).alias("stored"))
-    outcomes = (per_report.join(stored, REPORT_KEY, "left")
-                .select(*REPORT_KEY, "country_name",
-                        F.when(~F.col("ok"), "failed").when(F.col("stored"), "stored")
-                        .otherwise("existing").alias("outcome")))
-    return objects, outcomes, failure_log(fetches)
+    return objects, outcomes.drop("page_id", "fetched_at"), failure_log(fetches)
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
     """Stored, existing and failed reports per month."""
-    return (outcomes.groupBy(F.col("year").cast("int").alias("year"),
-                             F.col("month").cast("int").alias("month"))
-            .agg(F.count_if(F.col("outcome") == "stored").alias("reports_stored"),
-                 F.count_if(F.col("outcome") == "existing").alias("reports_existing"),
-                 F.count_if(F.col("outcome") == "failed").alias("reports_failed")))
+    return outcomes.groupBy("year", "month").agg(
+        F.count_if(F.col("outcome") == "stored").alias("reports_stored"),
+        F.count_if(F.col("outcome") == "exists").alias("reports_existing"),
+        F.count_if(F.col("outcome") == "failed").alias("reports_failed"))
 
 
 def _numeric_cell(c: Column) -> Column:

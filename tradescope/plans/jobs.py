@@ -88,9 +88,9 @@ def store_raw_reports(spark: SparkSession, location: str) -> DataFrame:
     wh = fresh_warehouse(spark, location, "store", ("raw_files",))
     pages = read_table(spark, location, "report_pages")
     objects, outcomes, failures = extract.store_raw_reports(pages, wh.read("raw_files"))
-    outcomes = outcomes.checkpoint()
     wh.append("raw_files", objects.checkpoint())
-    pipeline.write_failure_log(wh, pages)
+    months = outcomes.select("year", "month").distinct().collect()
+    wh.replace_partitions("failures", failures, [r.asDict() for r in months])
     return outcomes
 
 
@@ -137,11 +137,11 @@ def stream_ingest_raw_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_extract_pages(spark: SparkSession, location: str) -> DataFrame:
-    """Land the stored pages and run the extraction stream; the lake's objects after it."""
+    """Land the stored pages and run the extraction stream; the outcome of each report."""
     wh = fresh_warehouse(spark, location, "stream-extract", ("raw_files",))
     landing = streams.land(spark, read_table(spark, location, "report_pages"), f"{wh.root}/_landing/pages")
     streams.extract_pages_stream(wh, landing, f"{wh.root}/_checkpoints/extract")
-    return wh.read("raw_files").select("path", "size", "uploaded_at")
+    return streams.extracted_reports(wh)
 
 
 def stream_failure_counts(spark: SparkSession, location: str) -> DataFrame:

@@ -189,30 +189,23 @@ def merge_reports_into_facts(wh: Warehouse) -> DataFrame:
 
     A report is (metric, country, month). For each month holding a new
     report, the month is rewritten as: old rows of reports not reloaded, plus
-    all new rows. Months without new reports are not touched.
+    all new rows. Months without new reports are not touched, but are counted too.
     """
     loaded = ingest.load_raw_files(wh.read("raw_files")).checkpoint()
     summaries = []
     for metric, table in (("usd", "imports_usd"), ("quantity", "imports_quantity")):
         new = ingest.facts_of(loaded, metric)
-        reports = new.select("country_name", "report_date").distinct()
-        old = wh.read(table).join(reports.select("report_date").distinct(), "report_date", "left_semi")
-        kept = old.join(reports, ["country_name", "report_date"], "left_anti")
-        merged = kept.unionByName(new).checkpoint()
+        reports = new.select("country_name", "report_date").distinct().checkpoint()
         dates = [r.report_date for r in reports.select("report_date").distinct().collect()]
-        stats = (kept.select("country_name", "report_date").distinct()
-                 .groupBy("report_date").agg(F.count(F.lit(1)).alias("kept_reports"))
-                 .join(reports.groupBy("report_date").agg(F.count(F.lit(1)).alias("replaced_reports")),
-                       "report_date", "full")
-                 .join(merged.groupBy("report_date").agg(F.count(F.lit(1)).alias("n_rows")),
-                       "report_date", "full")
-                 .checkpoint())
+        old = wh.read(table).where(F.col("report_date").isin(dates))
+        merged = old.join(reports, ["country_name", "report_date"], "left_anti").unionByName(new).checkpoint()
         wh.replace_partitions(table, merged, [{"report_date": d} for d in dates],
                               sort_by=["country_name", "hs_code"])
-        summaries.append(stats.select(
-            F.lit(table).alias("table_name"), "report_date",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-              for c in ("replaced_reports", "kept_reports", "n_rows")]))
+        after = wh.read(table).groupBy("country_name", "report_date").agg(F.count(F.lit(1)).alias("n"))
+        after = after.join(reports.withColumn("replaced", F.lit(True)), ["country_name", "report_date"], "left")
+        summaries.append(after.groupBy(F.lit(table).alias("table_name"), "report_date").agg(
+            F.count("replaced").alias("replaced_reports"),
+            F.count_if(F.col("replaced").isNull()).alias("kept_reports"), F.sum("n").alias("n_rows")))
     return summaries[0].unionByName(summaries[1])
 
 

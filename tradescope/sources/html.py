@@ -175,6 +175,8 @@ def parse_report_page(page_id: int, html: str | None, error: str | None) -> list
         parser.found = False
     if not parser.found:
         return [(page_id, "no_table", None, None, None)]
+    if not parser.rows:
+        return [(page_id, "ok", None, list(parser.headers), None)]
     return [(page_id, "ok", i, list(parser.headers), row) for i, row in enumerate(parser.rows)]
 
 
@@ -241,7 +243,7 @@ def _status_batches(keep: list[str]):
                 html = None if html is None or (isinstance(html, float) and pd.isna(html)) else html
                 error = None if error is None or (isinstance(error, float) and pd.isna(error)) else error
                 rows = parse_report_page(0, html, error)
-                statuses.append(rows[0][1] if rows else "ok")  # a report table without rows
+                statuses.append(rows[0][1])
             out = batch[keep].copy()
             out["status"] = statuses
             yield out

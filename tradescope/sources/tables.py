@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TRADE_TABLES = (
     "report_pages", "raw_files", "imports_usd", "imports_quantity",
@@ -25,8 +26,11 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Scan one stored table by name."""
-    return spark.read.parquet(table_path(location, name))
+    """Scan one stored table by name; times stored without a zone are UTC."""
+    table = spark.read.parquet(table_path(location, name))
+    zoneless = [f.name for f in table.schema.fields if f.dataType.typeName() == "timestamp_ntz"]
+    return table.withColumns({c: F.from_utc_timestamp(F.col(c).cast("timestamp"), F.current_timezone())
+                              for c in zoneless})
 
 
 def read_facts(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:

@@ -27,7 +27,7 @@ from tradescope.operators import extract, ingest
 from tradescope.plans import pipeline
 from tradescope.plans.warehouse import Warehouse
 from tradescope.sources.html import report_page_status
-from tradescope.sources.tables import read_table
+from tradescope.sources.tables import read_table, table_exists
 
 REPORT_PAGES_SCHEMA = ("page_id bigint, year int, month int, country_code string, country_name string, "
                        "metric int, fetched_at timestamp, html string, error string")
@@ -63,25 +63,37 @@ def ingest_lake_stream(wh: Warehouse, checkpoint: str) -> None:
 def extract_pages_stream(wh: Warehouse, landing: str, checkpoint: str) -> None:
     """Store each newly landed report page's CSV in the lake, first write wins.
 
-    A batch's outcomes are planned against the lake as it is when the batch
-    runs, so a replayed batch finds its objects already stored.
+    A batch's outcomes are kept before its objects are stored, and a batch that runs again after a crash
+    leaves them as they are, so its own objects don't count as found. Failures add to their month's log.
     """
     spark = wh.spark
     pages = spark.readStream.schema(REPORT_PAGES_SCHEMA).parquet(landing)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         objects, outcomes, failures = extract.store_raw_reports(batch, wh.read("raw_files"))
         objects = objects.checkpoint()
-        failures = failures.checkpoint()
+        kept = f"{wh.location('report_outcomes')}/batch={batch_id}"
+        if not table_exists(spark, f"{kept}/_SUCCESS"):
+            outcomes.write.mode("overwrite").parquet(kept)
         wh.append("raw_files", objects)
-        touched = [{"year": r.year, "month": r.month}
-                   for r in failures.select("year", "month").distinct().collect()]
+        months = failures.select("year", "month").distinct()
+        logged = wh.read("failures").join(months, ["year", "month"], "left_semi")
+        failures = logged.unionByName(failures.select(logged.columns)).distinct().checkpoint()
+        touched = [r.asDict() for r in failures.select("year", "month").distinct().collect()]
         wh.replace_partitions("failures", failures, touched)
 
     _run(pages.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
 
 
+def extracted_reports(wh: Warehouse) -> DataFrame:
+    """The outcome of each report over all batches: stored by any of them, else found, else failed."""
+    outcomes = wh.spark.read.parquet(wh.location("report_outcomes"))
+    rank = F.when(F.col("outcome") == "stored", 0).when(F.col("outcome") == "exists", 1).otherwise(2)
+    return outcomes.groupBy("year", "month", "country_name", "metric").agg(
+        F.first("path").alias("path"), F.min_by("outcome", rank).alias("outcome"))
+
+
 def failure_counts_stream(spark: SparkSession, landing: str, checkpoint: str, target: str) -> None:
     """Maintain fetches and failures per report month while pages arrive.
 
