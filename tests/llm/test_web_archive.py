@@ -31,3 +31,12 @@ def test_damage_is_noticed(spark):
     with pytest.raises(ValueError):
         parse(data.replace(b"Head", b"Hexd"))
     assert page_text("a<b>c</b> 1 < 2") == "ac 1 < 2"
+
+
+def test_text_after_unclosed_elements_stays():
+    assert page_text("<html><head><meta charset=utf-8><title>No</title><body><p>one<p>two") == "one\ntwo"
+    assert page_text("<head><title>No</title><style>p{}</style><h1>one</h1>two") == "one\ntwo"
+    assert page_text('one<svg width="1"/>two<svg><text>no</text></svg> three') == "one two three"
+    assert page_text("one<svg>two<noscript>three<template>four") == "onetwothreefour"
+    for hidden in ("<script>", "<style>", "<!--"):
+        assert page_text(f"one{hidden}no<p>no") == "one"

@@ -25,8 +25,12 @@ from tradescope.sources.tables import read_table
 VERSION = b"WARC/1.1"
 #: Headers of a response that its derived records repeat.
 SOURCE_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest")
-#: Elements whose content is not text of the page.
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+#: Where comments and elements begin whose content is not text of the page. A head holds no other text than its title.
+HIDDEN = re.compile(r"<!--|<(script|style|noscript|template|svg|title)\b[^>]*>?", re.I)
+ENDS = {"": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.I)
+                                  for name in ("script", "style", "noscript", "template", "svg", "title")}
+#: What runs to the end of the page if it is never closed; comments have no name.
+ENDLESS = ("", "script", "style")
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|main|blockquote|pre|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
@@ -61,10 +65,29 @@ def record_id(*parts: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, chr(0).join(parts))}>"
 
 
+def without_hidden(page: str) -> str:
+    """The page with a space for each comment and hidden element.
+
+    Of an element that is never closed only the tag counts as hidden, so that no text after it is lost.
+    """
+    parts, at, unclosed = [], 0, set()
+    for start in HIDDEN.finditer(page):
+        name = (start[1] or "").lower()
+        if start.start() < at or name in unclosed:
+            continue
+        end = start if name == "svg" and start[0].endswith("/>") else ENDS[name].search(page, start.end())
+        if end or name in ENDLESS:
+            parts += page[at:start.start()], " "
+            at = end.end() if end else len(page)
+        else:
+            unclosed.add(name)
+    return "".join(parts) + page[at:]
+
+
 def page_text(page: str) -> str:
     """Visible text with a line for each block element."""
     page = page.replace("\r", " ").replace("\n", " ")
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page))))
+    text = html.unescape(TAG.sub("", BREAKS.sub("\n", without_hidden(page))))
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
