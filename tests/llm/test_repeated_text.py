@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+from tradescope.llm import repeated_text
 from tradescope.llm.repeated_text import LENGTH, remove_repeated_text
 
 
@@ -42,3 +43,28 @@ def test_same_as_plain_count(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_task_extends_all_copies_of_a_common_passage(spark, monkeypatch):
+    most, extend = 20, repeated_text.extend
+
+    def watched(batches):
+        batches = list(batches)
+        runs = Counter(x for batch in batches for x in batch.column("anchor").to_pylist())
+        assert max(runs.values(), default=0) <= most
+        return extend(iter(batches))
+
+    monkeypatch.setattr(repeated_text, "MOST_RUNS", most, raising=False)
+    monkeypatch.setattr(repeated_text, "extend", watched)
+    rng = random.Random(3)
+
+    def prose(n):
+        return "".join(rng.choice("abcdefgh é\n") for _ in range(n))
+
+    common, edges = prose(260), [prose(40) for _ in range(3)]
+    texts = [prose(rng.randrange(150, 300)) + rng.choice(edges)[rng.randrange(40):] + common + rng.choice(edges)[:rng.randrange(40)]
+             + prose(rng.randrange(150, 300)) for _ in range(80)]
+    texts += texts[:3]
+    rows = [(None if k > 78 else k, t) for k, t in enumerate(texts)]
+    found = remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found) == sorted(expected(texts))

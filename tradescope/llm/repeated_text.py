@@ -10,11 +10,16 @@ One index over all texts would need one machine. Instead each string is filed un
 of ``ANCHOR`` bytes with the smallest hash, which equal strings share. Neighbouring strings with one
 anchor form a run. Runs whose anchor is unique are dropped, runs that are equal as a whole are counted,
 and only what differs around a common anchor is extended.
+
+A passage that very many texts hold gives anchors with too many runs for one task. These runs are filed
+again under longer anchors, which tell more surroundings apart. An anchor of ``LENGTH`` bytes is the
+string itself, so in the end counting is enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -28,16 +33,20 @@ from tradescope.sources.tables import read_table
 
 LENGTH = 200
 ANCHOR = 64
+#: Anchors for runs that are too many for one task; each leaves half as many places in a string as the one before.
+LONGER_ANCHORS = (132, 166, 183, LENGTH)
+#: Different runs around one anchor that a task extends at most.
+MOST_RUNS = 1000
 #: Bytes by which intervals grow at a time.
 SYMBOL = 8
 
 
-def runs_of_strings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of starts whose strings share an anchor: row, start in it, how many, bytes before the anchor,
+def runs_of_strings(data: np.ndarray, offsets: np.ndarray, size: int = ANCHOR) -> tuple[np.ndarray, ...]:
+    """Runs of starts whose strings share an anchor of ``size`` bytes: row, start in it, how many, bytes before the anchor,
     a hash of the anchor, and one of all bytes that the run's strings cover."""
-    starts = np.arange(max(0, len(data) - ANCHOR + 1))
-    grams = hash_values(BYTE_CODES[data], starts, starts + ANCHOR)
-    anchors = leftmost_minimum(grams, LENGTH - ANCHOR + 1)
+    starts = np.arange(max(0, len(data) - size + 1))
+    grams = hash_values(BYTE_CODES[data], starts, starts + size)
+    anchors = leftmost_minimum(grams, LENGTH - size + 1)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchors)]
     whole = starts[:len(anchors)] + LENGTH <= offsets[1:][owner]
     first = np.ones(len(anchors), bool)
@@ -74,19 +83,59 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, interval: np.ndarray,
     return found
 
 
+RUNS = "id long, mark long, at int, many int, before int, anchor long, covered long"
+
+
+def run_batch(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, many: np.ndarray, before: np.ndarray,
+              anchor: np.ndarray, covered: np.ndarray) -> pa.RecordBatch:
+    """Runs with the id and mark of the rows of ``batch`` that they are in."""
+    where = pa.array(rows)
+    return pa.RecordBatch.from_arrays(
+        [batch.column("id").take(where), batch.column("mark").take(where),
+         *(pa.array(x.astype(np.int32)) for x in (at, many, before)),
+         *(pa.array(x.view(np.int64)) for x in (anchor, covered))],
+        ["id", "mark", "at", "many", "before", "anchor", "covered"])
+
+
 def find_runs(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in pieces(batch.column("text"), 1 << 17):
-                row, at, many, before, anchor, covered = runs_of_strings(data, offsets)
-                where = pa.array(row + first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(where), batch.column("mark").take(where),
-                     *(pa.array(x.astype(np.int32)) for x in (at, many, before)),
-                     *(pa.array(x.view(np.int64)) for x in (anchor, covered))],
-                    ["id", "mark", "at", "many", "before", "anchor", "covered"])
+                row, *run = runs_of_strings(data, offsets)
+                yield run_batch(batch, row + first, *run)
+
+    return docs.mapInArrow(find, RUNS)
+
+
+def file_again(docs: DataFrame, size: int) -> DataFrame:
+    """The strings of each text's listed ``runs``, as runs that share an anchor of ``size`` bytes."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, owner, begin = [], [], []
+            for row, (text, runs) in enumerate(zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist())):
+                data = text.encode()
+                blocks += [data[run["at"]:run["at"] + run["many"] - 1 + LENGTH] for run in runs]
+                owner += [row] * len(runs)
+                begin += [run["at"] for run in runs]
+            owner, begin = np.array(owner, np.int64), np.array(begin, np.int64)
+            for first, data, offsets in pieces(pa.array(blocks, pa.large_binary()), 1 << 17):
+                block, at, *run = runs_of_strings(data, offsets, size)
+                yield run_batch(batch, owner[block + first], begin[block + first] + at, *run)
+
+    return docs.select("id", "mark", "text", "runs").mapInArrow(find, RUNS)
+
+
+def shared_runs(runs: DataFrame) -> DataFrame:
+    """Runs whose anchor others have too, how many (``n``), and whether these differ (``mixed``)."""
+    anchors = stored(runs.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("covered") != F.max("covered")).alias("mixed")).where("n > 1"), "anchors")
+    return stored(runs.join(anchors, "anchor"), "shared-runs")
+
 
-    return docs.mapInArrow(find, "id long, mark long, at int, many int, before int, anchor long, covered long")
+def crowded_anchors(shared: DataFrame) -> DataFrame:
+    """Anchors with more different runs than a task extends."""
+    different = shared.where(F.col("mixed") & (F.col("n") > MOST_RUNS)).select("anchor", "covered").distinct()
+    return stored(different.groupBy("anchor").count().where(F.col("count") > MOST_RUNS).select("anchor"), "crowded")
 
 
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +151,27 @@ CUT = pa.schema([("anchor", pa.int64()), ("covered", pa.int64()), ("at", pa.int3
                  ("before", pa.int32()), ("copies", pa.int64()), ("data", pa.binary())])
 
 
+def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by anchor, cut anew so that the runs of an anchor stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        anchors = batch.column("anchor").to_numpy()
+        last = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)], schema=CUT)
+            held = []
+        held.append(batch.slice(last))
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held, schema=CUT)
+
+
 def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the runs of a partition, which holds all that share an anchor: which starts are repeated."""
-    table = pa.Table.from_batches(list(batches), schema=CUT)
-    if not len(table):
-        return
+    """For runs sorted by anchor, in a partition with all that share one: which starts are repeated."""
+    for table in whole_anchors(batches):
+        yield extend_runs(table)
+
+
+def extend_runs(table: pa.Table) -> pa.RecordBatch:
     blocks = table.column("data").to_pylist()
     many, before, copies, anchor = (table.column(x).to_numpy() for x in ("many", "before", "copies", "anchor"))
     sizes = np.fromiter(map(len, blocks), np.int64, len(blocks))
@@ -118,8 +183,8 @@ def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             interval, np.minimum(copies, 2)[owner])
     ends = np.cumsum(many)
     masks = [np.packbits(found[a:b]).tobytes() for a, b in zip(ends - many, ends)]
-    yield pa.RecordBatch.from_arrays([table.column("anchor").combine_chunks(), table.column("covered").combine_chunks(),
-                                      pa.array(masks, pa.binary())], ["anchor", "covered", "mask"])
+    return pa.RecordBatch.from_arrays([table.column("anchor").combine_chunks(), table.column("covered").combine_chunks(),
+                                       pa.array(masks, pa.binary())], ["anchor", "covered", "mask"])
 
 
 def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,17 +219,23 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumns({"id": F.coalesce("doc_id", F.lit(-1)), "mark": F.xxhash64("text")})
-    runs = find_runs(docs.select("id", "mark", "text"))
-    anchors = stored(runs.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("covered") != F.max("covered")).alias("mixed")).where("n > 1").drop("n"), "anchors")
-    shared = stored(runs.join(anchors, "anchor"), "shared-runs")
+    found, parts = shared_runs(find_runs(docs.select("id", "mark", "text"))), []
+    for size in LONGER_ANCHORS:
+        crowded = crowded_anchors(found)
+        if crowded.isEmpty():
+            break
+        parts.append(found.join(crowded, "anchor", "left_anti"))
+        listed = stored(found.join(crowded, "anchor").select("id", "mark", "at", "many").distinct().groupBy(
+            "id", "mark").agg(F.collect_list(F.struct("at", "many")).alias("runs")), "crowded-runs")
+        found = shared_runs(stored(file_again(docs.join(listed, ["id", "mark"]), size), "runs"))
+    shared = reduce(DataFrame.union, parts, found)
     mixed = shared.where("mixed").groupBy("anchor", "covered").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "mark", "at", "many", "before")).alias("run"))
     fields = F.struct("anchor", "covered", "run.at", "run.many", "run.before", "copies")
     listed = stored(mixed.groupBy("run.id", "run.mark").agg(F.collect_list(fields).alias("runs")), "mixed-runs")
     blocks = docs.join(listed, ["id", "mark"]).select("text", "runs").mapInArrow(
         cut_out, "anchor long, covered long, at int, many int, before int, copies long, data binary")
-    masks = stored(blocks.repartition("anchor").mapInArrow(
+    masks = stored(blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         extend, "anchor long, covered long, mask binary"), "masks")
     whole = shared.where("not mixed").select("id", "mark", F.struct("at", "many", F.lit(None).cast("binary").alias("mask")).alias("run"))
     part = shared.where("mixed").join(masks, ["anchor", "covered"]).select("id", "mark", F.struct("at", "many", "mask").alias("run"))
