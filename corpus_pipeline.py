@@ -1,8 +1,8 @@
 """Turn raw documents into packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and returns a table that is written before the next stage reads it.
-All stages but the last return the columns of ``docs``. Documents without an id can't be told apart in
-the stages that compare documents, so these stages keep them.
+All stages but the last return the columns of ``docs``. Documents without an id can't be told apart where
+documents are compared with each other, so the stage for near copies keeps them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescope.llm.decontamination import find_passages, is_contaminated
+from tradescope.llm.decontamination import is_contaminated, mark_passages
 from tradescope.llm.near_duplicates import near_duplicate_classes
 from tradescope.llm.packing import pack_documents
 from tradescope.llm.quality import KEEP_FROM, score_quality, train_quality
@@ -37,9 +37,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more comes from benchmark items."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    contaminated = stored(found.where(is_contaminated()).select("doc_id"), "contaminated")
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    clean = mark_passages(docs, read_table(spark, sf_dir, "benchmark")).where(~is_contaminated())
+    return clean.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,11 @@ def test_stages_keep_columns_and_clean_documents(spark, tiny):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.4 * counts[0]
     packed = pipeline.pack(spark, docs, tiny).toPandas()
     assert packed.groupby("sequence_id").length.sum().max() <= 2048
+
+
+def test_contaminated_documents_without_id_go(spark, tiny):
+    passage = spark.read.parquet(f"{tiny}/benchmark.parquet").where("length(text) > 100").first().text
+    docs = spark.createDataFrame([(None, passage, 1), (None, "nothing in common", 2), (7, passage, 3), (7, "nor here", 4)],
+                                 "doc_id long, text string, n_hit int")
+    left = pipeline.drop_benchmark_passages(spark, docs, tiny)
+    assert left.columns == docs.columns and sorted(r.n_hit for r in left.collect()) == [2, 4]

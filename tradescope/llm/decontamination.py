@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tradescope.llm.flat import hash_runs, leftmost_minimum, pieces, sums_between, words
 from tradescope.session import stored
@@ -97,8 +98,8 @@ def benchmark_parts(benchmark: DataFrame) -> Iterator[Fingerprints]:
         yield Fingerprints([r["item_id"] for r in rows], [r["text"] for r in rows])
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, n_words, n_hit and the sorted ids of the items with a window in the document.
+def mark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``row`` (all columns but the text), text, n_words, n_hit and the sorted ids of the items with a window in it.
 
     A window is 13 words in a row of an item, or the whole item if it is shorter; a document's words in
     any such window are hit. A null text has no words. Every row of ``docs`` gives one row.
@@ -130,17 +131,24 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     counts.append(np.stack([np.diff(rows), sums_between(hit, rows)], 1))
                 counts = np.concatenate([np.zeros((0, 2), np.int64), *counts])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("text"), pa.array(counts[:, 0]), pa.array(counts[:, 1]),
+                    [batch.column("row"), batch.column("text"), pa.array(counts[:, 0]), pa.array(counts[:, 1]),
                      pa.array(hits, pa.binary()), pa.array(names, pa.list_(pa.string()))],
-                    ["doc_id", "text", "n_words", "n_hit", "hit", "items"])
+                    ["row", "text", "n_words", "n_hit", "hit", "items"])
 
-        return found.mapInArrow(mark, "doc_id long, text string, n_words long, n_hit long, hit binary, items array<string>")
+        schema = StructType().add("row", found.schema["row"].dataType).add("text", "string").add("n_words", "long")
+        return found.mapInArrow(mark, schema.add("n_hit", "long").add("hit", "binary").add("items", ArrayType(StringType())))
 
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+    found = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), F.col("text").cast("string"),
                         F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("items"))
     first, *others = benchmark_parts(benchmark)
     found = reduce(lambda done, part: marked(stored(done, "matched"), part), others, marked(found, first))
-    return found.select("doc_id", "n_words", "n_hit", "items")
+    return found.drop("hit")
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """doc_id, n_words, n_hit and items of every row, as ``mark_passages`` finds them."""
+    found = mark_passages(docs.select(F.col("doc_id").cast("long"), "text"), benchmark)
+    return found.select("row.doc_id", "n_words", "n_hit", "items")
 
 
 def is_contaminated() -> Column:
