@@ -29,10 +29,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.where("doc_id is not null").join(kept, "doc_id").dropDuplicates(["doc_id"]).select(
-        docs.columns).union(docs.where("doc_id is null"))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Ids may be used again for other texts, so documents are told apart by id and text.
+    """
+    named = docs.where("doc_id is not null").withColumn("_name", F.xxhash64("doc_id", "text"))
+    classes = near_duplicate_classes(named.select(F.col("_name").alias("doc_id"), "text")).toDF("_name", "_class")
+    first = F.min(F.struct("doc_id", "_name"))
+    kept = stored(named.select("doc_id", "_name").join(classes.distinct(), "_name").groupBy("_class").agg(
+        first.alias("first")).select("first._name"), "kept")
+    return named.join(kept, "_name").dropDuplicates(["_name"]).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

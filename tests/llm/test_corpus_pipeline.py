@@ -26,3 +26,11 @@ def test_contaminated_documents_without_id_go(spark, tiny):
                                  "doc_id long, text string, n_hit int")
     left = pipeline.drop_benchmark_passages(spark, docs, tiny)
     assert left.columns == docs.columns and sorted(r.n_hit for r in left.collect()) == [2, 4]
+
+
+def test_texts_with_a_reused_id_stay(spark, tiny):
+    one, two, three, four = (" ".join(f"{word}{k}" for k in range(60)) for word in ("red", "blue", "green", "pink"))
+    rows = [(5, one), (5, two), (5, two), (3, two + " end"), (8, one), (None, one), (9, three), (9, four)]
+    left = pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), tiny)
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [
+        (0, one), (3, two + " end"), (5, one), (9, three), (9, four)]
