@@ -44,3 +44,13 @@ def test_known_forms_and_random_tokens(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(docs, train_ratio(labelled_tokens(docs))).count() == 0
+
+
+def test_long_numbers_are_not_secrets(spark):
+    rng = random.Random(2)
+    texts = [f"order {rng.randrange(10 ** 11, 10 ** 12)} of customer_{rng.randrange(10 ** 6)} "
+             f"token={''.join(rng.choices('0123456789abcdef', k=40))}" for _ in range(300)]
+    number = "3141592653589793238462643"
+    docs = spark.createDataFrame(list(enumerate([*texts, f"pi is {number} or so"])), "doc_id long, text string")
+    found = find_secrets(docs, train_ratio(labelled_tokens(docs))).select("doc_id", written("found").alias("found"))
+    assert found.where("doc_id = 300").first().found == ""

@@ -25,7 +25,8 @@ HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": r"AKIA[A-Z0-9]
 RANDOM = "random"
 #: Tokens that the models judge.
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]{7,}"
+#: Identifiers and plain numbers.
+IDENTIFIER = r"[A-Za-z0-9_]{8,}"
 #: Mean log-likelihood ratio for each pair of characters from which a token counts as random.
 LEAST_RATIO = 1.0
 #: Documents that labelled tokens are taken from, at most about.
@@ -66,15 +67,19 @@ def known_forms(text: Column) -> Column:
 
 
 def labelled_tokens(docs: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
-    """Tokens (token, random) of about ``most`` documents: values of known forms, and identifiers."""
+    """Tokens (token, random) of about ``most`` documents: values of known forms, and identifiers and numbers beside them."""
     share = int(1e9 * min(1.0, most / max(1, docs.count())))
     texts = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < share)
-             .select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
+             .select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+             .withColumn("known", known_forms(F.col("text"))))
     value = F.regexp_extract("span.match", r"([A-Za-z0-9+/_-]{8,})=*$", 1)
-    secret = texts.select(F.explode(known_forms(F.col("text"))).alias("span")).select(
+    secret = texts.select(F.explode("known").alias("span")).select(
         value.alias("token"), F.lit(True).alias("random"))
-    plain = texts.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("token"),
-                         F.lit(False).alias("random")).where(~F.col("token").rlike("[0-9]"))
+    rest = F.aggregate("known", F.col("text"), lambda text, span: F.replace(text, span["match"], F.lit(" ")))
+    plain = texts.select(F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))).alias("token"),
+                         F.lit(False).alias("random"))
+    # A known secret may also stand somewhere without its form.
+    plain = plain.join(secret.select("token").distinct(), "token", "left_anti")
     return secret.unionByName(plain).where(F.col("token") != "")
 
 
