@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescope.llm.bit_table import bit_table, may_hold
 from tradescope.llm.flat import LOWER, pieces
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
@@ -26,8 +27,6 @@ SECTION_ROWS = 1 << 21
 LEAST_SECTIONS = 16
 #: Fingerprints that a task counts in one filter; a partition with more rows gives several filters.
 FILTER_ROWS = 1 << 20
-#: Bits of the outline that tells tasks which texts may be repeated. It takes 8 MB whatever the number of texts.
-OUTLINE_BITS = 26
 
 
 def leading_bits(digests: np.ndarray, bits: int) -> np.ndarray:
@@ -137,33 +136,16 @@ def repeated_fingerprints(digests: DataFrame, bits: int = BITS) -> DataFrame:
     return filters.groupBy("section").applyInArrow(merge, "fingerprint long, n long")
 
 
-def outline(fingerprints: DataFrame, bits: int = BITS) -> np.ndarray:
-    """A filter with only ``OUTLINE_BITS`` bits left of each fingerprint, as one bit for each value, in words of 64.
-
-    It can say yes for a fingerprint that is not in the table, never no for one that is.
-    """
-    kept = min(OUTLINE_BITS, bits)
-    place = F.shiftrightunsigned("fingerprint", bits - kept)
-    words = fingerprints.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {bits - kept}) & 63 as int))")).alias("set"))
-    found = words.toArrow()
-    out = np.zeros(max(1, (1 << kept) >> 6), np.int64)
-    out[found.column("word").to_numpy()] = found.column("set").to_numpy()
-    return out.view(np.uint64)
-
-
 def possibly_repeated(docs: DataFrame, known: np.ndarray, bits: int = BITS) -> DataFrame:
-    """doc_id, digest and lower-cased text of the rows whose fingerprint is in the outline ``known``."""
-    kept = min(OUTLINE_BITS, bits)
-
+    """doc_id, digest and lower-cased text of the rows whose fingerprint ``known`` may hold."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in pieces(batch.column("text")):
                 folded = data.tobytes().translate(LOWER)
                 ends = list(zip(offsets.tolist(), offsets[1:].tolist()))
                 found = [hashlib.sha256(folded[a:b]).digest() for a, b in ends]
-                place = leading_bits(np.frombuffer(b"".join(found), np.uint8), kept)
-                chosen = np.flatnonzero(known[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
+                fingerprints = leading_bits(np.frombuffer(b"".join(found), np.uint8), bits)
+                chosen = np.flatnonzero(may_hold(known, fingerprints, bits))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, len(found)).take(pa.array(chosen)),
                      pa.array([found[k] for k in chosen], pa.binary()),
@@ -184,7 +166,7 @@ def find_copies(docs: DataFrame, bits: int = BITS) -> DataFrame:
     """
     digests = stored(text_digests(docs), "digests")
     repeated = stored(repeated_fingerprints(digests, bits), "repeated-fingerprints")
-    groups = possibly_repeated(docs, outline(repeated, bits), bits).groupBy("digest", "text").agg(
+    groups = possibly_repeated(docs, bit_table(repeated, "fingerprint", bits), bits).groupBy("digest", "text").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
     groups = stored(groups.select("digest", "keep_id", "group_size"), "copies")
     size = F.coalesce("group_size", F.lit(1))
