@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradescope.llm.bit_table import bit_table, may_hold
 from tradescope.llm.flat import LOWER, MULTIPLIER, hash_spans, mix, pieces, spans_where
+from tradescope.llm.memory import frees_memory
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 
@@ -28,7 +29,7 @@ COVERED = 80
 #: Phrases in one trie, which bounds what is sent to each task. More phrases take more tries, and a pass for each.
 TRIE_PHRASES = 1 << 19
 NO_LANGUAGE = "und"
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 BREAKS = np.zeros(256, bool)
 BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -60,6 +61,7 @@ def longer(heads: np.ndarray, lasts: np.ndarray) -> np.ndarray:
 
 def over_words(docs: DataFrame, work: Callable[[Words, pa.Array], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to the words of about a megabyte of texts at a time; it also gets the rows' languages."""
+    @frees_memory
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column("lang")

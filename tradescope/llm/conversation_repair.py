@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradescope.llm.memory import frees_memory
 from tradescope.session import stored
 
 DELETE, INSERT, REROLE, CUT_SHORT = 3, 2, 2, 1
@@ -121,6 +122,7 @@ def plan_repairs(messages: DataFrame) -> DataFrame:
     kind = messages.schema["conv_id"].dataType.simpleString()
     names = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"]
 
+    @frees_memory
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summary() -> tuple:
             faults = [sum(codes.count(4 * fault + k) for k in range(4)) for fault in (3, 2, 1)]
@@ -172,6 +174,7 @@ def apply_repairs(messages: DataFrame, repairs: DataFrame) -> DataFrame:
         "conv_id", F.col("audit").isNull(), "turn", "role", F.xxhash64("role", "text"), F.xxhash64(F.lit("two"), "role", "text"))
     kind = messages.schema["conv_id"].dataType.simpleString()
 
+    @frees_memory
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversation, audit, at, place, last = None, "", 0, 0, START
         for batch in batches:
@@ -208,6 +211,7 @@ def apply_repairs(messages: DataFrame, repairs: DataFrame) -> DataFrame:
 
 def conversation_digests(repaired: DataFrame) -> DataFrame:
     """conv_id and the SHA-256 of the ``role:text`` lines of each conversation that ``apply_repairs`` returned."""
+    @frees_memory
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversation = state = kind = None
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tradescope.llm.flat import hash_runs, leftmost_minimum, pieces, sums_between, words
+from tradescope.llm.memory import frees_memory
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 
@@ -105,6 +106,7 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     any such window are hit. A null text has no words. Every row of ``docs`` gives one row.
     """
     def marked(found: DataFrame, part: Fingerprints) -> DataFrame:
+        @frees_memory
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 counts, hits, names = [], [], []

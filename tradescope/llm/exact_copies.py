@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradescope.llm.bit_table import bit_table, may_hold
 from tradescope.llm.flat import LOWER, pieces
+from tradescope.llm.memory import frees_memory
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 
@@ -81,6 +82,7 @@ def merge_counts(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarr
 
 def text_digests(docs: DataFrame) -> DataFrame:
     """doc_id and the SHA-256 of each text with A-Z lower-cased; a null text counts as empty."""
+    @frees_memory
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -115,6 +117,7 @@ def repeated_fingerprints(digests: DataFrame, bits: int = BITS) -> DataFrame:
         yield from pa.Table.from_pylist(filters, pa.schema([
             ("section", pa.int64()), ("runs", pa.binary()), ("remainders", pa.binary()), ("counted", pa.binary())])).to_batches()
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
@@ -138,6 +141,7 @@ def repeated_fingerprints(digests: DataFrame, bits: int = BITS) -> DataFrame:
 
 def possibly_repeated(docs: DataFrame, known: np.ndarray, bits: int = BITS) -> DataFrame:
     """doc_id, digest and lower-cased text of the rows whose fingerprint ``known`` may hold."""
+    @frees_memory
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in pieces(batch.column("text")):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradescope.llm.flat import pieces
+from tradescope.llm.memory import frees_memory
 from tradescope.llm.tokens import PIECE_BYTES, read_definition, word_tokenizer
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
@@ -34,6 +35,7 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, most: int) -> D
 
     ``task_rank`` numbers the pieces of one length within the task that made them.
     """
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, seen = word_tokenizer(definition), np.zeros(most + 1, np.int64)
         task = TaskContext.get().partitionId()
@@ -59,6 +61,7 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, most: int) -> D
                      pa.array(checks, pa.int64()), pa.array(counts[owner]),
                      pa.array(np.full(len(owner), task)), pa.array(rank)],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "task_rank"])
+        tokenizer.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
@@ -115,6 +118,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 1, most: int
     histogram = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     keys, sequences, offsets = places(plan_packs(histogram, most))
 
+    @frees_memory
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = (batch.column("length").to_numpy() << RANK_BITS) + batch.column("rank").to_numpy()

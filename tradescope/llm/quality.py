@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from tradescope.llm.flat import pieces
 from tradescope.llm.labelled import id_remainder, labelled_sample
+from tradescope.llm.memory import frees_memory
 from tradescope.sources.tables import read_table
 
 #: Most labelled texts that the network is trained on, half of each label.
@@ -129,6 +130,7 @@ def score_quality(docs: DataFrame, network: QualityNetwork, column: str = "score
     docs = docs.drop(column)
     text = next(k for k, name in enumerate(docs.columns) if name.lower() == "text")
 
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [network.scores(data, offsets) for _, data, offsets in pieces(batch.column(text))]

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope.llm.flat import BYTE_CODES, MULTIPLIER, hash_values, leftmost_minimum, mix, pieces
+from tradescope.llm.memory import frees_memory
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 
@@ -98,6 +99,7 @@ def run_batch(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, many: np.
 
 
 def find_runs(docs: DataFrame) -> DataFrame:
+    @frees_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in pieces(batch.column("text"), 1 << 17):
@@ -109,6 +111,7 @@ def find_runs(docs: DataFrame) -> DataFrame:
 
 def file_again(docs: DataFrame, size: int) -> DataFrame:
     """The strings of each text's listed ``runs``, as runs that share an anchor of ``size`` bytes."""
+    @frees_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks, owner, begin = [], [], []
@@ -138,6 +141,7 @@ def crowded_anchors(shared: DataFrame) -> DataFrame:
     return stored(different.groupBy("anchor").count().where(F.col("count") > MOST_RUNS).select("anchor"), "crowded")
 
 
+@frees_memory
 def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes that each listed run of a text covers."""
     for batch in batches:
@@ -151,6 +155,7 @@ CUT = pa.schema([("anchor", pa.int64()), ("covered", pa.int64()), ("at", pa.int3
                  ("before", pa.int32()), ("copies", pa.int64()), ("data", pa.binary())])
 
 
+@frees_memory
 def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Batches sorted by anchor, cut anew so that the runs of an anchor stay together."""
     held: list[pa.RecordBatch] = []
@@ -165,6 +170,7 @@ def whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held, schema=CUT)
 
 
+@frees_memory
 def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For runs sorted by anchor, in a partition with all that share one: which starts are repeated."""
     for table in whole_anchors(batches):
@@ -187,6 +193,7 @@ def extend_runs(table: pa.Table) -> pa.RecordBatch:
                                        pa.array(masks, pa.binary())], ["anchor", "covered", "mask"])
 
 
+@frees_memory
 def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its repeated strings."""
     for batch in batches:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescope.llm.memory import frees_memory
 from tradescope.operators.graph import connected_components
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
@@ -81,6 +82,7 @@ def pack(table: pa.Table) -> pa.Table:
                      "vectors": [flat.tobytes()]})
 
 
+@frees_memory
 def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each pair of blocks: how many vectors each vector links to there, and one that it leads to."""
     for batch in batches:

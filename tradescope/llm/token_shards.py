@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradescope.llm.flat import pieces
+from tradescope.llm.memory import frees_memory
 from tradescope.llm.tokens import PIECE_BYTES, read_definition, word_tokenizer
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
@@ -122,6 +123,7 @@ def write_shards(docs: DataFrame, definition: str, end_id: int = 2) -> DataFrame
     those that share an id stand next to each other. Parts are ranges of doc_id, and ``start`` counts
     the ids before a shard within its part.
     """
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, start = word_tokenizer(definition), TaskContext.get().partitionId(), 0
         names, lengths, ids, held = [], [], [], 0
@@ -143,6 +145,7 @@ def write_shards(docs: DataFrame, definition: str, end_id: int = 2) -> DataFrame
                     names, lengths, ids, held = [], [], [], 0
         if held:
             yield shard()
+        tokenizer.forget()
 
     long, blob = pa.int64(), pa.binary()
     kinds = {"int": pa.int32(), "long": long, "array<long>": pa.list_(long), "binary": blob}
@@ -154,6 +157,7 @@ def write_shards(docs: DataFrame, definition: str, end_id: int = 2) -> DataFrame
 
 def read_documents(shards: DataFrame) -> DataFrame:
     """Decode shards into one row for each document: where its ids start in all, how many, and their checksum."""
+    @frees_memory
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():

@@ -15,7 +15,7 @@ import numpy as np
 from tradescope.llm.flat import hash_spans
 
 #: Word count at which a task forgets the words it has seen, so that its memory stays bounded.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 400_000
 #: Bytes of text encoded at once; words that repeat in them are looked up once.
 PIECE_BYTES = 1 << 20
 #: Kinds of bytes: 0 white space, 1 letters and digits, 2 marks, 3 whatever may belong to either side.
@@ -51,9 +51,10 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all words seen so far; a task does so at its end."""
         self.index: dict[int, int] = {}
         self.ids, self.starts, self.lengths = _Growing(np.uint32), _Growing(np.int64), _Growing(np.int64)
 
@@ -68,7 +69,7 @@ class WordTokenizer:
         if any(x in raw for x in self.special):  # such marks count as one token wherever they stand
             return self._plain([raw[a:b].decode() for a, b in zip(offsets, offsets[1:])])
         if len(self.index) > MOST_WORDS:
-            self._forget()
+            self.forget()
         kinds = np.frombuffer(raw.translate(KINDS.tobytes()), np.uint8)
         cut = (kinds[1:] != kinds[:-1]) & ((kinds[1:] != ANY) & (kinds[:-1] != ANY)
                                            | (kinds[1:] == SPACE) | (kinds[:-1] == SPACE))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradescope.llm.flat import BYTE_CODES, pieces
 from tradescope.llm.labelled import id_remainder, labelled_sample
+from tradescope.llm.memory import frees_memory
 from tradescope.sources.tables import read_table
 
 #: Most labelled texts that the model is trained on, half of each label.
@@ -113,6 +114,7 @@ def train(texts: list[str], labels: np.ndarray, steps: int = 80, rate: float = 3
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and the probability of toxicity of each row; a null text counts as empty."""
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.scores(data, offsets) for _, data, offsets in pieces(batch.column("text"))]

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradescope.llm.memory import frees_memory
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 
@@ -110,6 +111,7 @@ def derive(response: bytes) -> tuple[bytes, bytes]:
 
 def response_records(pages: DataFrame, date: str) -> DataFrame:
     """page_id and ``record``, a response record of each page; null pages and addresses count as empty."""
+    @frees_memory
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -128,6 +130,7 @@ def response_records(pages: DataFrame, date: str) -> DataFrame:
 
 def derived_records(responses: DataFrame) -> DataFrame:
     """page_id, ``metadata`` and ``conversion``: the records derived from each response record."""
+    @frees_memory
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = [derive(x) for x in batch.column("record").to_pylist()]
@@ -141,6 +144,7 @@ def derived_records(responses: DataFrame) -> DataFrame:
 
 def read_derived(records: DataFrame) -> DataFrame:
     """One row for each pair of derived records, checked and taken apart."""
+    @frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
