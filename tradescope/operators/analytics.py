@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradescope.functions import exact_sum, round_half_up
+from tradescope.operators.mart import null_safe_join
 
 VALUE = "month_curr_year_usd"
 QTY = "month_curr_year_qty"
@@ -294,7 +295,7 @@ def value_anomaly_scores(mart: DataFrame, threshold: float = 3.0) -> DataFrame:
 
     ``z_history`` compares the month's log value with the link's own months;
     ``z_peer`` compares its log unit price with other countries' prices of the
-    same code, unit and month. Both use mean and deviation aggregates over
+    same code, unit and month; links without a unit form a group too. Both use mean and deviation aggregates over
     bounded groups (a link's months, a code's suppliers).
     """
     links = (mart.where(F.col("hs_code").isNotNull() & (F.col(VALUE) > 0))
@@ -307,8 +308,8 @@ def value_anomaly_scores(mart: DataFrame, threshold: float = 3.0) -> DataFrame:
                .agg(F.avg("log_value").alias("h_mean"), F.stddev_samp("log_value").alias("h_sd")))
     peers = (links.groupBy("hs_code", "unit", "report_date")
              .agg(F.avg("log_price").alias("p_mean"), F.stddev_samp("log_price").alias("p_sd")))
-    scored = (links.join(history, ["country_name", "hs_code", "unit"], "left")
-              .join(peers, ["hs_code", "unit", "report_date"], "left"))
+    scored = null_safe_join(null_safe_join(links, history, ["country_name", "hs_code", "unit"]),
+                            peers, ["hs_code", "unit", "report_date"])
     z_hist = F.try_divide(F.col("log_value") - F.col("h_mean"), F.col("h_sd"))
     z_peer = F.try_divide(F.col("log_price") - F.col("p_mean"), F.col("p_sd"))
     scored = scored.select(

@@ -24,12 +24,16 @@ from tradescope.sources.html import report_table_rows
 
 REPORT_KEY = ["year", "month", "country_code", "metric"]
 NO_TABLE_REASON = "No table returned"
-_THOUSANDS_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"
+# Digits in groups of three, or of two before the last three.
+_THOUSANDS_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{2,3})*,[0-9]{3}(\.[0-9]*)?$"
 
 
 def extract_report_rows(pages: DataFrame) -> DataFrame:
-    """Rows of every page's report table; one status row for a page without one."""
-    return report_table_rows(pages)
+    """Rows of every page's report table; one status row for a page without one.
+
+    A report table without rows gives none.
+    """
+    return report_table_rows(pages).where((F.col("status") != "ok") | F.col("row_no").isNotNull())
 
 
 def page_outcomes(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -198,7 +202,8 @@ def report_revisions(pages: DataFrame, lake: DataFrame) -> DataFrame:
     page's rows from its parsed table, the object's rows from its CSV body
     bound by position. A full outer join on (path, page, code) then counts
     changed codes, codes only on the page (added) and only in the object
-    (removed). Only pages whose path has an object are compared.
+    (removed). Total rows count on neither side. Only pages whose path has an
+    object are compared.
     """
     parsed = report_table_rows(pages)
     meta = pages.select("page_id", report_path(F.col("country_name"), F.col("year"), F.col("month"),
@@ -219,9 +224,10 @@ def report_revisions(pages: DataFrame, lake: DataFrame) -> DataFrame:
                    .where(F.col("hs_code").isNotNull()))
     pairs = (page_rows.select("path", "page_id").distinct()
              .join(object_rows.select("path").distinct(), "path"))
-    on_page = (page_rows.where(F.lower("hs_code") != "total").join(lake.select("path").distinct(), "path", "left_semi")
+    no_total = F.lower("hs_code") != "total"
+    on_page = (page_rows.where(no_total).join(lake.select("path").distinct(), "path", "left_semi")
                .withColumn("in_page", F.lit(True)))
-    in_object = object_rows.join(pairs, "path").withColumn("in_object", F.lit(True))
+    in_object = object_rows.where(no_total).join(pairs, "path").withColumn("in_object", F.lit(True))
     both = on_page.join(in_object, ["path", "page_id", "hs_code"], "full")
     counts = both.groupBy("path", "page_id").agg(
         F.count_if(F.col("in_page") & F.col("in_object")

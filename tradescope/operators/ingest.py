@@ -138,7 +138,7 @@ def load_rows(tokens: DataFrame) -> DataFrame:
         "path", "row_no", "metric", "country_name",
         F.col("year").cast("bigint").alias("year"), F.col("month").cast("bigint").alias("month"),
         month_start("year", "month").alias("report_date"),
-        to_number(_cell("sno", _LAYOUT)).cast("bigint").alias("sno"),
+        to_number(_cell("sno", _LAYOUT)).try_cast("bigint").alias("sno"),
         normalize_hs_code(missing_text(_cell("hs_code", _LAYOUT))).alias("hs_code"),
         missing_text(_cell("commodity", _LAYOUT)).alias("commodity"),
         missing_text(_cell("unit", _LAYOUT)).alias("unit"),

@@ -206,14 +206,14 @@ def fiscal_ytd_consistency(usd: DataFrame, qty: DataFrame, first_month: int = 4,
     The reporting year starts in ``first_month`` (April). Per table, country,
     code and reporting year, monthly lines are summed from the first month on
     and compared with the stated year-to-date figure; a year with a missing
-    month is 'incomplete'. Repeated loads of one line are counted once.
+    month is 'incomplete'. Rows that are equal in all columns count once.
     """
     cols = ["country_name", "report_date", "hs_code", "month_curr_year", "ytd_curr_year"]
-    rows = _tagged(detail_rows(usd), detail_rows(qty), cols).where(F.col("hs_code").isNotNull())
+    rows = _tagged(detail_rows(usd.distinct()), detail_rows(qty.distinct()), cols).where(F.col("hs_code").isNotNull())
     key = ["table_name", "country_name", "hs_code"]
     lines = (rows.groupBy(*key, "report_date")
-             .agg(F.max("month_curr_year").alias("month_value"),
-                  F.max("ytd_curr_year").alias("stated_ytd")))
+             .agg(stored_sum("month_curr_year").alias("month_value"),
+                  stored_sum("ytd_curr_year").alias("stated_ytd")))
     shifted = F.add_months("report_date", -(first_month - 1))
     lines = lines.withColumns({"fiscal_year": F.year(shifted),
                                "fiscal_month": F.month(shifted)})
