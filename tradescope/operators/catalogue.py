@@ -51,45 +51,33 @@ def country_code_conflicts(forms: DataFrame) -> DataFrame:
     return per_name.join(conflicted, "country_code", "left_semi")
 
 
-def country_catalogue_history(forms: DataFrame) -> DataFrame:
+def name_spells(forms: DataFrame, open_spells: DataFrame | None = None) -> DataFrame:
     """Validity intervals of each code's name across successive form fetches.
 
-    Pages are numbered in fetch order (the form table has a fixed, small
-    number of fetches, so one ordered window over page ids is cheap). A spell
-    starts where a code's previous listing is not the previous page or had a
-    different name; it is valid until the fetch of the page after its last.
+    A spell starts where a code's previous listing is not the previous page or had a
+    different name; it is valid until the fetch of the page after its last. Its
+    ``is_current`` tells that it includes the last page. ``open_spells`` (country_code,
+    country_name, valid_from) are those of the page before the first of ``forms``, and go on from there.
+    Only the ids of these pages are numbered in one task, never their options.
     """
-    pages = forms.select("page_id", "fetched_at")
-    seq = pages.withColumn("page_no", F.row_number().over(Window.orderBy("fetched_at", "page_id")))
-    last_no = seq.select(F.max("page_no")).scalar()
-    per_page = names_per_page(valid_options(forms)).join(seq.select("page_id", "page_no"), "page_id")
+    pages = forms.select("page_id", "fetched_at").withColumn(
+        "page_no", F.row_number().over(Window.orderBy("fetched_at", "page_id")))
+    pages = pages.withColumn("next_fetch", F.lead("fetched_at").over(Window.orderBy("page_no")))
+    listed = names_per_page(valid_options(forms)).drop("fetched_at").join(pages, "page_id").select(
+        "country_code", "country_name", "page_no", F.col("fetched_at").alias("valid_from"), "next_fetch")
+    if open_spells is not None:
+        first = pages.where("page_no = 1").select("fetched_at").scalar()
+        listed = listed.unionByName(open_spells.select(
+            "country_code", "country_name", F.lit(0).alias("page_no"), "valid_from", first.alias("next_fetch")))
     by_code = Window.partitionBy("country_code").orderBy("page_no")
-    prev_no = F.lag("page_no").over(by_code)
-    prev_name = F.lag("country_name").over(by_code)
-    starts = per_page.withColumn(
-        "_start", (prev_no.isNull() | (prev_no != F.col("page_no") - 1)
-                   | ~prev_name.eqNullSafe(F.col("country_name"))).cast("int"))
-    spells = starts.withColumn("_spell", F.sum("_start").over(
-        by_code.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    grouped = (spells.groupBy("country_code", "_spell")
-               .agg(F.min("fetched_at").alias("valid_from"), F.first("country_name").alias("country_name"),
-                    F.max("page_no").alias("_last")))
-    following = seq.select((F.col("page_no") - 1).alias("_last"), F.col("fetched_at").alias("valid_to"))
-    return (grouped.join(following, "_last", "left")
-            .select("country_code", "valid_from", "country_name", "valid_to",
-                    (F.col("_last") == last_no).alias("is_current")))
-
-
-def merge_catalogue_history(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Merge a recomputed history into a stored one without rewriting closed spells.
-
-    Closed spells already stored are kept as they are; spells that are new or
-    still open are taken from the recomputed history.
-    """
-    closed = stored.where(F.col("valid_to").isNotNull())
-    fresh = recomputed.join(closed.select("country_code", "valid_from"),
-                            ["country_code", "valid_from"], "left_anti")
-    return closed.unionByName(fresh)
+    goes_on = ((F.lag("page_no").over(by_code) == F.col("page_no") - 1)
+               & F.lag("country_name").over(by_code).eqNullSafe(F.col("country_name")))
+    spells = listed.withColumn("_start", (~F.coalesce(goes_on, F.lit(False))).cast("int")).withColumn(
+        "_spell", F.sum("_start").over(by_code.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return spells.groupBy("country_code", "_spell").agg(
+        F.min_by("valid_from", "page_no").alias("valid_from"), F.first("country_name").alias("country_name"),
+        F.max_by("next_fetch", "page_no").alias("valid_to")).select(
+        "country_code", "valid_from", "country_name", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def country_slugs(catalogue: DataFrame) -> DataFrame:

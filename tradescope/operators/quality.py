@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradescope.functions import exact_sum, month_start, normalize_hs_code, round_half_up, stored_sum
+from tradescope.functions import month_start, normalize_hs_code, round_half_up, stored_sum
 from tradescope.operators.staging import MATCH_KEYS, detail_rows
 from tradescope.schemas import MEASURES
 

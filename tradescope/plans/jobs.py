@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope.functions import stored_sum
-from tradescope.operators import extract
 from tradescope.plans import pipeline
 from tradescope.plans.warehouse import Warehouse
 from tradescope.schemas import MART_COLUMNS
@@ -33,52 +32,58 @@ def fresh_warehouse(spark: SparkSession, location: str, label: str,
     return Warehouse(spark, new_run_dir(spark, label)).seed_from(location, tables)
 
 
+def reading_warehouse(spark: SparkSession, location: str, label: str, *tables: str) -> Warehouse:
+    """A new warehouse under the shared folder that reads the named tables where they are stored."""
+    return Warehouse(spark, new_run_dir(spark, label)).attach(location, tables)
+
+
 def build_mart_imports(spark: SparkSession, location: str) -> DataFrame:
     """Write the whole mart (partitioned by month) and return it."""
-    wh = fresh_warehouse(spark, location, "mart", ("imports_usd", "imports_quantity"))
+    wh = reading_warehouse(spark, location, "mart", "imports_usd", "imports_quantity")
     return pipeline.build_mart_table(wh).select(*MART_COLUMNS)
 
 
 def backfill_year(spark: SparkSession, location: str) -> DataFrame:
     """Store and load every month of 2025 from the stored pages and lake."""
-    wh = fresh_warehouse(spark, location, "backfill")
+    wh = fresh_warehouse(spark, location, "backfill", ("raw_files",))  # all fact months of the year are loaded anew
     return pipeline.backfill(wh, read_table(spark, location, "report_pages"), DEFAULT_YEAR)
 
 
 def monthly_run(spark: SparkSession, location: str) -> DataFrame:
     """The scheduled run of 2026-01-10: load 2025-10 and refresh its mart rows."""
-    wh = fresh_warehouse(spark, location, "monthly")
+    wh = fresh_warehouse(spark, location, "monthly", ("raw_files",))  # the month's facts are loaded anew
     return pipeline.monthly_run(wh, read_table(spark, location, "report_pages"), DEFAULT_RUN_DATE)
 
 
 def reload_month(spark: SparkSession, location: str) -> DataFrame:
     """Reload January 2025 from the lake into both fact tables."""
-    wh = fresh_warehouse(spark, location, "reload")
+    wh = reading_warehouse(spark, location, "reload", "raw_files").seed_from(
+        location, ("imports_usd", "imports_quantity"), F.col("report_date") == date(DEFAULT_YEAR, 1, 1))
     return pipeline.reload_month(wh, DEFAULT_YEAR, 1)
 
 
 def refresh_mart_months(spark: SparkSession, location: str) -> DataFrame:
     """Build the mart, then rebuild the first quarter of 2025 from the fact tables."""
-    wh = fresh_warehouse(spark, location, "refresh", ("imports_usd", "imports_quantity"))
+    wh = reading_warehouse(spark, location, "refresh", "imports_usd", "imports_quantity")
     pipeline.build_mart_table(wh)
     return pipeline.refresh_mart(wh, [date(DEFAULT_YEAR, m, 1) for m in (1, 2, 3)])
 
 
 def merge_reports_into_facts(spark: SparkSession, location: str) -> DataFrame:
     """Upsert every report of the lake into the stored fact tables."""
-    wh = fresh_warehouse(spark, location, "merge")
+    wh = reading_warehouse(spark, location, "merge", "raw_files").seed_from(location, ("imports_usd", "imports_quantity"))
     return pipeline.merge_reports_into_facts(wh)
 
 
 def load_raw_files(spark: SparkSession, location: str) -> DataFrame:
     """Load every month folder of the lake into the fact tables; return the loaded rows."""
-    wh = fresh_warehouse(spark, location, "load", ("raw_files",))
+    wh = reading_warehouse(spark, location, "load", "raw_files")
     return pipeline.load_lake(wh)
 
 
 def skipped_files(spark: SparkSession, location: str) -> DataFrame:
     """Load the lake and return the stored list of rejected files."""
-    wh = fresh_warehouse(spark, location, "skipped", ("raw_files",))
+    wh = reading_warehouse(spark, location, "skipped", "raw_files")
     pipeline.load_lake(wh)
     return wh.read("skipped_files").select("path", "metric", "n_cols", "headers", "line")
 
@@ -87,11 +92,7 @@ def store_raw_reports(spark: SparkSession, location: str) -> DataFrame:
     """Store every stored page's report in the lake; one outcome row per report."""
     wh = fresh_warehouse(spark, location, "store", ("raw_files",))
     pages = read_table(spark, location, "report_pages")
-    objects, outcomes, failures = extract.store_raw_reports(pages, wh.read("raw_files"))
-    wh.append("raw_files", objects.checkpoint())
-    months = outcomes.select("year", "month").distinct().collect()
-    wh.replace_partitions("failures", failures, [r.asDict() for r in months])
-    return outcomes
+    return pipeline.store_all(wh, pages)
 
 
 def failure_log(spark: SparkSession, location: str) -> DataFrame:
@@ -101,15 +102,35 @@ def failure_log(spark: SparkSession, location: str) -> DataFrame:
     return out.select("page_id", "ts", "country", "metric", "reason", "year", "month", "line")
 
 
+def publish_staging_views(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the staged facts as views and summarise what they show per month."""
+    wh = fresh_warehouse(spark, location, "views", ("imports_usd", "imports_quantity"))
+    pipeline.publish_staging_views(wh)
+    return pipeline.staging_summary(wh)
+
+
+def rebuild_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Rebuild facts, views, mart, data tests and dashboard tiles from the stored pages and the lake."""
+    wh = fresh_warehouse(spark, location, "rebuild", ("raw_files",))
+    return pipeline.rebuild(wh, read_table(spark, location, "report_pages"), read_table(spark, location, "hs_code_mapping"))
+
+
+def apply_report_revisions(spark: SparkSession, location: str) -> DataFrame:
+    """Load the lake, then bring its reports up to date with later fetches."""
+    wh = reading_warehouse(spark, location, "revisions", "raw_files")
+    pipeline.load_periods(wh, pipeline.lake_months(wh))
+    return pipeline.apply_report_revisions(wh, read_table(spark, location, "report_pages"))
+
+
 def dedupe_facts(spark: SparkSession, location: str) -> DataFrame:
     """Write and return the value facts with exact repeats collapsed."""
-    wh = fresh_warehouse(spark, location, "dedupe", ("imports_usd",))
+    wh = reading_warehouse(spark, location, "dedupe", "imports_usd")
     return pipeline.write_deduplicated(wh, "imports_usd")
 
 
 def invalid_fact_rows(spark: SparkSession, location: str) -> DataFrame:
     """Write and return the quarantined detail rows."""
-    wh = fresh_warehouse(spark, location, "quarantine", ("imports_usd", "imports_quantity"))
+    wh = reading_warehouse(spark, location, "quarantine", "imports_usd", "imports_quantity")
     return pipeline.write_quarantine(wh)
 
 

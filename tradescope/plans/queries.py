@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescope.operators import analytics, catalogue, coverage, extract, ingest, quality, reports, staging
+from tradescope.operators import analytics, catalogue, coverage, extract, growth, ingest, quality, reports, staging
 from tradescope.operators import mart as mart_ops
 from tradescope.sources.tables import read_facts, read_table
 
@@ -289,11 +289,6 @@ def load_raw_files(spark: SparkSession, location: str) -> DataFrame:
     return ingest.load_raw_files(_lake(spark, location))
 
 
-def skipped_files(spark: SparkSession, location: str) -> DataFrame:
-    """Lake CSVs the load rejects."""
-    return ingest.skipped_files(ingest.tokenize(_lake(spark, location)))
-
-
 def measure_parse_failures(spark: SparkSession, location: str) -> DataFrame:
     """Blank and unparsed measure cells per accepted lake file."""
     return ingest.measure_parse_failures(ingest.tokenize(_lake(spark, location)))
@@ -321,11 +316,6 @@ def extract_report_rows(spark: SparkSession, location: str) -> DataFrame:
     return extract.extract_report_rows(_pages(spark, location))
 
 
-def failure_log(spark: SparkSession, location: str) -> DataFrame:
-    """Audit lines of failed fetches."""
-    return extract.failure_log(extract.page_outcomes(_pages(spark, location)))
-
-
 def run_summary(spark: SparkSession, location: str) -> DataFrame:
     """Report outcomes per scraped month."""
     return extract.run_summary(extract.page_outcomes(_pages(spark, location)))
@@ -346,21 +336,11 @@ def report_revisions(spark: SparkSession, location: str) -> DataFrame:
     return extract.report_revisions(_pages(spark, location), _lake(spark, location))
 
 
-def extract_country_catalogue(spark: SparkSession, location: str) -> DataFrame:
-    """Country catalogue from the form pages."""
-    return catalogue.extract_country_catalogue(_forms(spark, location))
-
-
 def country_code_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Codes listed under several names."""
     return catalogue.country_code_conflicts(_forms(spark, location))
 
 
-def country_catalogue_history(spark: SparkSession, location: str) -> DataFrame:
-    """Name spells of every country code."""
-    return catalogue.country_catalogue_history(_forms(spark, location))
-
-
 def country_slugs(spark: SparkSession, location: str) -> DataFrame:
     """Slugs and display names of catalogue countries."""
     return catalogue.country_slugs(catalogue.extract_country_catalogue(_forms(spark, location)))
@@ -400,3 +380,30 @@ def target_periods(spark: SparkSession, location: str, lag: int = 3) -> DataFram
     return (fetches.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_fetches"), F.count_if(on_target).alias("n_on_target"))
             .select("run_date", F.year(target).alias("target_year"), F.month(target).alias("target_month"),
                     "n_fetches", "n_on_target"))
+
+
+# What drives growth.
+
+def import_price_index(spark: SparkSession, location: str) -> DataFrame:
+    """Price and volume indices per month and chapter."""
+    return growth.import_price_index(_matched(spark, location))
+
+
+def growth_contributions(spark: SparkSession, location: str) -> DataFrame:
+    """Percentage points that each country and chapter adds to a month's growth."""
+    return growth.growth_contributions(_facts(spark, location)[0])
+
+
+def supplier_similarity(spark: SparkSession, location: str) -> DataFrame:
+    """How alike the commodity baskets of each pair of countries are."""
+    return growth.supplier_similarity(_facts(spark, location)[0])
+
+
+def extended_value_history(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly values with months that only later reports tell about."""
+    return growth.extended_value_history(_facts(spark, location)[0])
+
+
+def supplier_shift_share(spark: SparkSession, location: str) -> DataFrame:
+    """Each country's yearly change, split into growth, mix and own effects."""
+    return growth.supplier_shift_share(_facts(spark, location)[0])

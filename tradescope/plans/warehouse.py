@@ -17,7 +17,8 @@ import re
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradescope import schemas
@@ -63,6 +64,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.suffix = suffix
+        self._attached: dict[str, str] = {}
         name = database or re.sub(r"[^A-Za-z0-9_]", "_", self.root.rsplit("/", 1)[-1]).lower()
         self.database = name or "trade"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
@@ -81,6 +83,8 @@ class Warehouse:
 
     def ensure(self, name: str) -> str:
         """Create the table if absent (partitioned as the pipeline expects) and return its name."""
+        if name in self._attached:
+            raise ValueError(f"{name} is attached for reading only")
         schema = self._schemas.get(name)
         if schema is None and name == "mart_imports":
             schema = mart_schema(self.spark)
@@ -99,6 +103,9 @@ class Warehouse:
         The table's file listing is refreshed first: a stream's micro-batches
         write through their own session, whose cache this session cannot see.
         """
+        if name in self._attached:
+            table = read_table(self.spark, self._attached[name], name)
+            return table.select(*[F.col(f.name).cast(f.dataType) for f in self._schemas[name].fields])
         name_sql = self.ensure(name)
         self.spark.catalog.refreshTable(name_sql)
         table = self.spark.table(name_sql)
@@ -111,6 +118,12 @@ class Warehouse:
         names = [f.name for f in self._schemas[name].fields]
         return [c for c in names if c not in parts] + parts
 
+    def define_view(self, name: str, statement: str, source: str) -> str:
+        """Create or replace a view that runs ``statement``, which reads ``FROM {source}``; it stores no rows."""
+        statement = statement.replace(f"FROM {source}", f"FROM {self.ensure(source)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(name)} AS {statement}")
+        return self.table(name)
+
     def append(self, name: str, rows: DataFrame) -> None:
         rows.select(*self.columns(name)).write.insertInto(self.ensure(name), overwrite=False)
 
@@ -154,11 +167,17 @@ class Warehouse:
             self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({clause}) "
                            f"SELECT * FROM (SELECT {nulls}) WHERE false")
 
-    def seed_from(self, location: str, tables: Iterable[str] = ("raw_files", "imports_usd",
-                                                                  "imports_quantity")) -> "Warehouse":
-        """Initialise the warehouse's tables with the stored tables found at ``location``."""
+    def attach(self, location: str, tables: Iterable[str]) -> "Warehouse":
+        """Read the named tables where they lie in ``location``; they are not copied and can't be written to."""
+        self._attached.update({name: location for name in tables})
+        return self
+
+    def seed_from(self, location: str, tables: Iterable[str] = ("raw_files", "imports_usd", "imports_quantity"),
+                  chosen: Column | None = None) -> "Warehouse":
+        """Initialise the warehouse's tables with the ``chosen`` rows, or all, of the stored tables at ``location``."""
         for name in tables:
-            self.replace_all(name, read_table(self.spark, location, name))
+            rows = read_table(self.spark, location, name)
+            self.replace_all(name, rows if chosen is None else rows.where(chosen))
         return self
 
 

@@ -44,35 +44,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
-                         sort_by: list[str] | None = None) -> None:
-    """Replace only the partitions present in ``df`` (dynamic overwrite).
-
-    Rows are clustered by partition value with a rebalance hint, so adaptive
-    execution writes each partition with few files but splits a hot partition
-    over several tasks; files are sorted on ``sort_by`` so Parquet min/max
-    statistics prune scans on those columns.
-    """
-    out = df.hint("rebalance", *partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path))
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  sort_by: list[str] | None = None) -> None:
-    """Rewrite a whole table."""
-    out = df
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
-        if sort_by:
-            out = out.sortWithinPartitions(*partition_by, *sort_by)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
