@@ -61,7 +61,6 @@ def cut_documents(docs: DataFrame, definition: str, end_id: int, most: int) -> D
                      pa.array(checks, pa.int64()), pa.array(counts[owner]),
                      pa.array(np.full(len(owner), task)), pa.array(rank)],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "task_rank"])
-        tokenizer.forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 

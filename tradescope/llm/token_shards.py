@@ -145,7 +145,6 @@ def write_shards(docs: DataFrame, definition: str, end_id: int = 2) -> DataFrame
                     names, lengths, ids, held = [], [], [], 0
         if held:
             yield shard()
-        tokenizer.forget()
 
     long, blob = pa.int64(), pa.binary()
     kinds = {"int": pa.int32(), "long": long, "array<long>": pa.list_(long), "binary": blob}

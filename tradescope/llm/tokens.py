@@ -15,9 +15,9 @@ import numpy as np
 from tradescope.llm.flat import hash_spans
 
 #: Word count at which a task forgets the words it has seen, so that its memory stays bounded.
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
 #: Bytes of text encoded at once; words that repeat in them are looked up once.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 #: Kinds of bytes: 0 white space, 1 letters and digits, 2 marks, 3 whatever may belong to either side.
 SPACE, ALNUM, MARK, ANY = range(4)
 KINDS = np.full(256, ANY, np.uint8)
@@ -54,8 +54,9 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        """Drop all words seen so far; a task does so at its end."""
-        self.index: dict[int, int] = {}
+        """Drop all words seen so far."""
+        # Hashes in ascending order with the words' numbers: a tenth of what a dictionary would take.
+        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids, self.starts, self.lengths = _Growing(np.uint32), _Growing(np.int64), _Growing(np.int64)
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +69,7 @@ class WordTokenizer:
         raw = data.tobytes()
         if any(x in raw for x in self.special):  # such marks count as one token wherever they stand
             return self._plain([raw[a:b].decode() for a, b in zip(offsets, offsets[1:])])
-        if len(self.index) > MOST_WORDS:
+        if len(self.hashes) > MOST_WORDS:
             self.forget()
         kinds = np.frombuffer(raw.translate(KINDS.tobytes()), np.uint8)
         cut = (kinds[1:] != kinds[:-1]) & ((kinds[1:] != ANY) & (kinds[:-1] != ANY)
@@ -83,16 +84,21 @@ class WordTokenizer:
         raw = raw.translate(LOWER)
         data = np.frombuffer(raw, np.uint8)
         known, at = np.unique(hash_spans(data, starts, ends), return_inverse=True)
-        index, n = self.index, len(self.index)
-        numbers = np.fromiter((index.get(x, -1) for x in known.tolist()), np.int64, len(known))
-        if len(new := np.flatnonzero(numbers < 0)):
+        n = len(self.hashes)
+        places = np.searchsorted(self.hashes, known)
+        seen = np.zeros(len(known), bool)
+        seen[places < n] = self.hashes[places[places < n]] == known[places < n]
+        numbers = np.zeros(len(known), np.int64)
+        numbers[seen] = self.numbers[places[seen]]
+        if len(new := np.flatnonzero(~seen)):
             where = np.zeros(len(known), np.int64)
             where[at] = np.arange(len(at))
             where = where[new]
             ids, lengths = self._plain([raw[a:b].decode() for a, b in
                                         zip(starts[where].tolist(), ends[where].tolist())])
             numbers[new] = np.arange(n, n + len(new))
-            index.update(zip(known[new].tolist(), range(n, n + len(new))))
+            self.hashes = np.insert(self.hashes, places[new], known[new])
+            self.numbers = np.insert(self.numbers, places[new], numbers[new])
             self.starts.add(self.ids.n + np.cumsum(lengths) - lengths)
             self.lengths.add(lengths)
             self.ids.add(ids)
