@@ -100,7 +100,8 @@ def count_longer(docs: DataFrame, sizes: tuple[int, ...], known: np.ndarray, lea
     """size, head, last, key and n of the phrases of ``sizes`` words that occur at least ``least`` times.
 
     For pairs, ``known`` is a bit table of the frequent words, for longer phrases one of the frequent pairs: only
-    phrases whose words or pairs all may be in it are counted.
+    phrases whose words or pairs all may be in it are counted. The key follows from head and last, so it is
+    worked out for the frequent phrases only, after the shuffle.
     """
     def count(words: Words, languages: pa.Array) -> pa.RecordBatch:
         part = 1 if sizes == (2,) else 2
@@ -118,11 +119,19 @@ def count_longer(docs: DataFrame, sizes: tuple[int, ...], known: np.ndarray, lea
             at = np.flatnonzero(alive)
             _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
             at = at[first]
-            found.append((np.full(len(at), size), heads[at].view(np.int64), lasts[at].view(np.int64), keys[at].view(np.int64), n))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["size", "head", "last", "key", "n"])
+            found.append((np.full(len(at), size), heads[at].view(np.int64), lasts[at].view(np.int64), n))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["size", "head", "last", "n"])
 
-    return over_words(docs, count, "size long, head long, last long, key long, n long").groupBy("size", "head", "last").agg(
-        F.first("key").alias("key"), F.sum("n").alias("n")).where(F.col("n") >= least)
+    @frees_memory
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("head", "last"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(longer(head, last).view(np.int64))],
+                                             [*batch.schema.names, "key"])
+
+    frequent = over_words(docs, count, "size long, head long, last long, n long").groupBy("size", "head", "last").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= least)
+    return frequent.mapInArrow(name, "size long, head long, last long, n long, key long")
 
 
 def candidate_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
