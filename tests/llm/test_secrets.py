@@ -54,3 +54,19 @@ def test_long_numbers_are_not_secrets(spark):
     docs = spark.createDataFrame(list(enumerate([*texts, f"pi is {number} or so"])), "doc_id long, text string")
     found = find_secrets(docs, train_ratio(labelled_tokens(docs))).select("doc_id", written("found").alias("found"))
     assert found.where("doc_id = 300").first().found == ""
+
+
+def test_long_text_of_many_matches(spark):
+    rng = random.Random(3)
+    parts = []
+    for k in range(60_000):
+        parts.append(f"some_longer_identifier_{k}é")
+        if k % 3 == 0:
+            parts.append(f"token={''.join(rng.choices('0123456789abcdef', k=40))}")
+    text = " ".join(parts)
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "token=abcdefgh")], "doc_id long, text string")
+    ratio = train_ratio(labelled_tokens(docs))
+    found = find_secrets(docs, ratio).select("doc_id", written("base").alias("base")).collect()
+    assert sorted((r.doc_id, r.base) for r in found) == [(1, expected(text)), (1, expected(text)), (2, "assign:0:14")]
+    masked = {r.doc_id: r.text for r in mask_secrets(docs, ratio).collect()}
+    assert masked == {1: re.sub("token=[0-9a-f]+", "[secret]", text), 2: "[secret]"}

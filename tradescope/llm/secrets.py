@@ -8,6 +8,7 @@ first explains it much better than the second. Both models are counted from labe
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,41 @@ TRAINING_ROWS = 20_000
 #: Characters that follow each other with the same chance before anything is counted.
 ALPHABET = 66
 KINDS = (*(form[0] for form in FORMS), RANDOM)
-SPANS = "array<struct<start:int,rank:int,end:int>>"
+MATCHES = "struct<start:int,rank:int,end:int,match:string>"
+SPANS = "struct<start:int,rank:int,end:int>"
+#: Items of an array that are worked on at once, so that a long text's result is not copied for each of its matches.
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(items: Column) -> Column:
+    """Where each block of an array begins, counted from 1."""
+    return F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+
+
+def _fold(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Walk along ``items`` and gather values of type ``kind``.
+
+    ``step`` takes the number ``at``, 0 at first, and an item; it gives the next number and an array to append.
+    """
+    def one(state: Column, item: Column) -> Column:
+        at, new = step(state["at"], item)
+        return F.struct(at.alias("at"), F.when(F.size(new) > 0, F.concat(state["out"], new)).otherwise(state["out"]).alias("out"))
+
+    def start(at: Column, out: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(f"array<{out}>").alias("out"))
+
+    def block(every: Column) -> Callable[[Column, Column], Column]:
+        return lambda state, first: _with(
+            F.aggregate(F.slice(every, first, F.lit(BLOCK)), start(state["at"], kind), one),
+            lambda part: F.struct(part["at"].alias("at"), F.concat(state["out"], F.array(part["out"])).alias("out")))
+
+    return _with(items, lambda every: F.flatten(F.aggregate(
+        _blocks(every), start(F.lit(0), f"array<{kind}>"), block(every), lambda state: state["out"])))
 
 
 def _spans(text: Column, pattern: str, rank: int, group: int, least: int) -> Column:
@@ -43,21 +78,19 @@ def _spans(text: Column, pattern: str, rank: int, group: int, least: int) -> Col
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        found = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                                 part["match"].alias("match")))
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(state["out"], found))
-                        .otherwise(state["out"]).alias("out"))
+        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), part["match"].alias("match"))
+        return end, F.when(F.length(part["value"]) >= least, F.array(found)).otherwise(
+            F.array().cast(f"array<{MATCHES}>"))
 
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,match:string>>")
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda s: s["out"])
+    return _fold(parts, MATCHES, step)
 
 
 def _hinted(text: Column, hint: str, spans: Column) -> Column:
     return F.when(text.rlike(hint), spans).otherwise(
-        F.array().cast("array<struct<start:int,rank:int,end:int,match:string>>"))
+        F.array().cast(f"array<{MATCHES}>"))
 
 
 def known_forms(text: Column) -> Column:
@@ -66,6 +99,32 @@ def known_forms(text: Column) -> Column:
                       for rank, (kind, pattern, group, least) in enumerate(FORMS)))
 
 
+def _plain(spans: Column) -> Column:
+    """Spans in order, without the texts that they match."""
+    return F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"))))
+
+
+def _replaced(text: Column, spans: Column, mask: str) -> Column:
+    """The text with ``mask`` for each of the sorted spans; spans that overlap share one."""
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        gap = F.struct(at.alias("start"), F.lit(0).alias("rank"), span["start"].alias("end"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(gap)).otherwise(
+            F.array().cast(f"array<{SPANS}>"))
+
+    def block(gaps: Column) -> Column:
+        """The gaps' texts, each before a mask. They are cut from the part of the text that holds them all."""
+        first = F.element_at(gaps, 1)["start"]
+        return _with(F.substring(text, first + 1, F.element_at(gaps, -1)["end"] - first), lambda part: F.concat(
+            F.array_join(F.transform(gaps, lambda g: F.substring(
+                part, g["start"] - first + 1, g["end"] - g["start"])), mask), F.lit(mask)))
+
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    return _with(_fold(spans, SPANS, step), lambda gaps: F.concat(
+        F.array_join(F.transform(_blocks(gaps), lambda k: _with(F.slice(gaps, k, F.lit(BLOCK)), block)), ""),
+        F.substring(text, last + 1, F.length(text))))
+
+
 def labelled_tokens(docs: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
     """Tokens (token, random) of about ``most`` documents: values of known forms, and identifiers and numbers beside them."""
     share = int(1e9 * min(1.0, most / max(1, docs.count())))
@@ -75,7 +134,7 @@ def labelled_tokens(docs: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
     value = F.regexp_extract("span.match", r"([A-Za-z0-9+/_-]{8,})=*$", 1)
     secret = texts.select(F.explode("known").alias("span")).select(
         value.alias("token"), F.lit(True).alias("random"))
-    rest = F.aggregate("known", F.col("text"), lambda text, span: F.replace(text, span["match"], F.lit(" ")))
+    rest = F.when(F.size("known") > 0, _replaced(F.col("text"), _plain(F.col("known")), " ")).otherwise(F.col("text"))
     plain = texts.select(F.explode(F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))).alias("token"),
                          F.lit(False).alias("random"))
     # A known secret may also stand somewhere without its form.
@@ -126,27 +185,30 @@ def find_secrets(docs: DataFrame, ratio: list[float]) -> DataFrame:
     docs = docs.drop("base", "found")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
-    def plain(spans: Column) -> Column:
-        return F.array_sort(F.transform(spans, lambda s: F.struct(
-            s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"))))
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        """``at`` is the end of the known forms so far; a random token only stays clear of them and of the next one."""
+        known = span["rank"] < len(FORMS)
+        free = (span["start"] >= at) & (span["end"] <= span["next"])
+        own = F.struct(span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"))
+        return F.when(known, F.greatest(at, span["end"])).otherwise(at), F.when(known | free, F.array(own)).otherwise(
+            F.array().cast(f"array<{SPANS}>"))
 
-    based = docs.withColumn("base", plain(known_forms(text)))
-    new = F.filter(random_tokens(text, ratio), lambda s: ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return based.withColumn("found", F.array_sort(F.concat("base", plain(new))))
+    def followed(spans: Column) -> Column:
+        return F.transform(spans, lambda s, k: F.struct(
+            s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"),
+            F.coalesce(F.get(spans, k + 1)["start"], F.lit(2 ** 31 - 1)).alias("next")))
+
+    based = docs.withColumn("base", _plain(known_forms(text)))
+    new = random_tokens(text, ratio)
+    return based.withColumn("found", _with(_plain(new), lambda more: F.when(F.size(more) == 0, F.col("base")).otherwise(
+        _fold(_with(F.array_sort(F.concat("base", more)), followed), SPANS, step))))
 
 
 def mask_secrets(docs: DataFrame, ratio: list[float], mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text``; texts without one, null ones included, stay as they are."""
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
-
-    masked = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
     found = find_secrets(docs, ratio)
-    return found.withColumn("text", F.when(F.size("found") > 0, masked).otherwise(F.col("text"))).drop("base", "found")
+    return found.withColumn("text", F.when(F.size("found") > 0, _replaced(F.col("text"), F.col("found"), mask))
+                            .otherwise(F.col("text"))).drop("base", "found")
 
 
 def written(spans: str) -> Column:
