@@ -1,8 +1,20 @@
 """Derived archive records, followed back to their responses."""
 
+import time
+
 import pytest
 
-from tradescope.llm.web_archive import derived_records, digest, page_text, parse, read_derived, response_records
+from tradescope.llm.web_archive import (
+    derived_records,
+    digest,
+    page_language,
+    page_links,
+    page_text,
+    page_title,
+    parse,
+    read_derived,
+    response_records,
+)
 
 PAGE = """<html lang='en'><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><script>x="</p>"</script>
 <h1>Head</h1><p>one <b>t</b>wo &lt; 3<br>four <a href="/x?a=1&amp;b=2">five</a><a href=y>six</a></p></body></html>"""
@@ -40,3 +52,21 @@ def test_text_after_unclosed_elements_stays():
     assert page_text("one<svg>two<noscript>three<template>four") == "onetwothreefour"
     for hidden in ("<script>", "<style>", "<!--"):
         assert page_text(f"one{hidden}no<p>no") == "one"
+
+
+def test_links_keep_their_targets():
+    page = """<a class=x href="/a>b">1</a><a name=y>2</a><A HREF = '/c'>3</A><abbr href=no><a href=""><a href="/d"""
+    assert page_links(page) == ["/a>b", "/c", ""]
+    assert page_language("<html><html class=x lang='de-AT'>") == "de-AT"
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<title>", "<title ", "<html ", "<p", "<", "<svg>", "<!--", "<a href='", "</p "])
+def test_long_broken_pages_end_soon(broken):
+    page, start = "<b>" + broken * (10_000_000 // len(broken)), time.monotonic()
+    page_links(page), page_title(page), page_language(page), page_text(page)
+    assert time.monotonic() - start < 60
+
+
+def test_records_of_other_writers():
+    data = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
+    assert parse(data)[1] == b"ok"

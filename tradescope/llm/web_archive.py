@@ -34,9 +34,13 @@ ENDS = {"": re.compile("-->")} | {name: re.compile(rf"</{name}\s*>", re.I)
 ENDLESS = ("", "script", "style")
 BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|main|blockquote|pre|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"""<html\b[^>]*\blang\s*=\s*["']?([\w-]+)""", re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
+TITLE_END = re.compile("</title", re.I)
+ROOT = re.compile(r"<html\b[^>]*", re.I)
+LANGUAGE = re.compile(r"""\blang\s*=\s*["']?([\w-]+)""", re.I)
+ANCHOR = re.compile(r"<a\b[^>]*", re.I)
+TARGET = re.compile(r"\bhref\s*=\s*", re.I)
+VALUE = re.compile(r""""([^"]*)"|'([^']*)'|([^\s>"']+)""")
 
 
 def digest(data: bytes) -> str:
@@ -56,7 +60,9 @@ def parse(data: bytes) -> tuple[dict[str, str], bytes]:
     first, *lines = head.decode().split("\r\n")
     headers = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines)
     block = rest[:int(headers["Content-Length"])]
-    if first.encode() != VERSION or rest[len(block):] != b"\r\n\r\n" or digest(block) != headers["WARC-Block-Digest"]:
+    stated = headers.get("WARC-Block-Digest", "")  # it may be left out, or made by another method
+    if (not first.startswith("WARC/1.") or rest[len(block):] != b"\r\n\r\n"
+            or stated.startswith("sha1:") and stated != digest(block)):
         raise ValueError(f"damaged record {headers.get('WARC-Record-ID')}")
     return headers, block
 
@@ -85,10 +91,42 @@ def without_hidden(page: str) -> str:
     return "".join(parts) + page[at:]
 
 
+def page_title(page: str) -> str | None:
+    """What the first title element holds."""
+    start = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end():end.start()]).split()) if end else None
+
+
+def page_language(page: str) -> str | None:
+    """The language that the page's root element names."""
+    for root in ROOT.finditer(page):
+        named = LANGUAGE.findall(page, root.start(), root.end())
+        if named:
+            return named[-1]
+    return None
+
+
+def page_links(page: str) -> list[str]:
+    """Targets of all links in order. Each tag is read once, closed or not."""
+    links, at = [], 0
+    for anchor in ANCHOR.finditer(page):
+        if anchor.start() < at:  # inside the last target
+            continue
+        for name in TARGET.finditer(page, anchor.start(), anchor.end()):
+            value = VALUE.match(page, name.end())
+            if value:
+                links.append(html.unescape(value[value.lastindex]))
+                at = value.end()
+                break
+    return links
+
+
 def page_text(page: str) -> str:
     """Visible text with a line for each block element."""
-    page = page.replace("\r", " ").replace("\n", " ")
-    text = html.unescape(TAG.sub("", BREAKS.sub("\n", without_hidden(page))))
+    page = without_hidden(page.replace("\r", " ").replace("\n", " "))
+    tagged = page.rfind(">") + 1  # no tag ends after this, so none is looked for
+    text = html.unescape(TAG.sub("", BREAKS.sub("\n", page[:tagged])) + page[tagged:])
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
@@ -98,11 +136,9 @@ def derive(response: bytes) -> tuple[bytes, bytes]:
     _, _, payload = block.partition(b"\r\n\r\n")
     page, source = payload.decode("utf-8", "replace"), headers["WARC-Record-ID"]
     shared = {k: headers[k] for k in SOURCE_HEADERS if k in headers} | {"WARC-Refers-To": source}
-    title, language = TITLE.search(page), LANGUAGE.search(page)
-    links = [html.unescape(next(x for x in (*m.groups(), "") if x is not None)) for m in LINK.finditer(page)]
     converted = record_id(source, "conversion")
-    about = {"title": " ".join(html.unescape(title[1]).split()) if title else None,
-             "language": language[1] if language else None, "conversion": converted, "links": links}
+    about = {"title": page_title(page), "language": page_language(page), "conversion": converted,
+             "links": page_links(page)}
     return (record("metadata", {"WARC-Record-ID": record_id(source, "metadata"), **shared,
                                 "Content-Type": "application/json"}, json.dumps(about, ensure_ascii=False).encode()),
             record("conversion", {"WARC-Record-ID": converted, **shared, "Content-Type": "text/plain; charset=utf-8"},
