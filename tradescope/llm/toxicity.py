@@ -61,13 +61,17 @@ class ToxicityModel:
     bias: float
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Probability of toxicity for each row; n-grams never cross rows."""
+        """Probability of toxicity for each row; n-grams never cross rows, and a gap stands around each row."""
+        rows = np.arange(len(offsets) - 1)
+        spaced = np.full(len(data) + len(offsets), GAP, np.uint8)
+        spaced[np.arange(len(data)) + np.repeat(rows, np.diff(offsets)) + 1] = data
+        begins, limits = offsets[:-1] + rows, offsets[1:] + rows + 2
         total, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
-        for n, (bucket, valid) in zip(SIZES, subwords(data)):
-            ends = np.maximum(offsets[:-1], offsets[1:] - n + 1)
+        for n, (bucket, valid) in zip(SIZES, subwords(spaced)):
+            ends = np.maximum(begins, limits - n + 1)
             add = np.concatenate([[0], np.cumsum(np.where(valid, self.weights[bucket], 0), dtype=np.float64)])
             many = np.concatenate([[0], np.cumsum(valid)])
-            starts, ends = np.minimum(offsets[:-1], len(valid)), np.minimum(ends, len(valid))
+            starts, ends = np.minimum(begins, len(valid)), np.minimum(ends, len(valid))
             total += add[ends] - add[starts]
             count += many[ends] - many[starts]
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.bias, -500, 500)))
