@@ -52,6 +52,17 @@ def top_partners(mart: DataFrame, k: int = DEFAULT_TOP_PARTNERS,
             .select("country_name", "growth_category", "total_usd", "country_total_usd", "country_position"))
 
 
+def country_standing(mart: DataFrame, when: str) -> DataFrame:
+    """Rows, value and rank by value of each country and month, in columns that end in ``when``.
+
+    Countries without a value come last and share a rank. The window runs over one row per country.
+    """
+    sums = mart.groupBy("report_date", "country_name").agg(
+        F.count(F.lit(1)).alias(f"rows_{when}"), exact_sum("month_curr_year_usd").alias(f"value_{when}"))
+    order = Window.partitionBy("report_date").orderBy(F.col(f"value_{when}").desc_nulls_last())
+    return sums.withColumn(f"rank_{when}", F.rank().over(order).cast("long"))
+
+
 def clean_labels(mapping: DataFrame) -> DataFrame:
     """One clean label per code: trimmed, blanks ignored, smallest label when several."""
     label = strip_space("commodity_clean")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope.functions import stored_sum
+from tradescope.operators import completion
 from tradescope.plans import pipeline
 from tradescope.plans.warehouse import Warehouse
 from tradescope.schemas import MART_COLUMNS
@@ -122,6 +123,26 @@ def apply_report_revisions(spark: SparkSession, location: str) -> DataFrame:
     return pipeline.apply_report_revisions(wh, read_table(spark, location, "report_pages"))
 
 
+def catch_up_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Build the mart, then bring facts and mart up to date with all waiting reports; what changed per country and month."""
+    wh = fresh_warehouse(spark, location, "catch-up")
+    pipeline.build_mart_table(wh)
+    return pipeline.catch_up(wh, read_table(spark, location, "report_pages"))
+
+
+def complete_commodity_mapping(spark: SparkSession, location: str) -> DataFrame:
+    """Write and return a clean label for every commodity code of the value facts."""
+    wh = Warehouse(spark, new_run_dir(spark, "mapping"))
+    return pipeline.write_result(wh, "completed_mapping", completion.complete_commodity_mapping(
+        read_table(spark, location, "imports_usd"), read_table(spark, location, "hs_code_mapping")))
+
+
+def estimate_missing_months(spark: SparkSession, location: str) -> DataFrame:
+    """Write monthly totals completed by estimates, and return both figures of each country and month."""
+    wh = Warehouse(spark, new_run_dir(spark, "estimates"))
+    return pipeline.write_completed_months(wh, read_table(spark, location, "imports_usd"))
+
+
 def dedupe_facts(spark: SparkSession, location: str) -> DataFrame:
     """Write and return the value facts with exact repeats collapsed."""
     wh = reading_warehouse(spark, location, "dedupe", "imports_usd")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradescope.functions import exact_sum, stored_sum
 from tradescope.functions.columns import target_period
 from tradescope.operators import catalogue as catalogue_ops
-from tradescope.operators import analytics, extract, fact_sql, ingest, quality, reports
+from tradescope.operators import analytics, completion, extract, fact_sql, ingest, quality, reports
 from tradescope.operators.mart import enrich, join_value_quantity
 from tradescope.plans.warehouse import Warehouse, month_dates, months_frame
 from tradescope.schemas import FACT_COLUMNS
@@ -83,6 +83,11 @@ def write_tokens(wh: Warehouse, tokens: DataFrame, periods: list[tuple[int, int]
             wh.append(table, rows)
         else:
             wh.replace_partitions(table, rows, chosen_dates, sort_by=["country_name", "hs_code"])
+    return write_skipped(wh, tokens, periods)
+
+
+def write_skipped(wh: Warehouse, tokens: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
+    """Make ``skipped_files`` hold the rejected ones of the tokenised files in the chosen months; returns these."""
     skipped = ingest.skipped_files(tokens)
     y, m = ingest.folder_period(F.col("path"))
     skipped = skipped.withColumns({"year": y, "month": m})
@@ -249,6 +254,38 @@ def replace_reports(wh: Warehouse, loaded: DataFrame) -> DataFrame:
     return summaries[0].unionByName(summaries[1])
 
 
+def fact_states(wh: Warehouse) -> DataFrame:
+    """Rows and a sum over their hashes, per fact table and month; only equal months share both."""
+    parts = [wh.read(name).groupBy(F.lit(name).alias("table_name"), "report_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*FACT_COLUMNS[name]).cast("decimal(38,0)")).alias("state"))
+        for name in ("imports_usd", "imports_quantity")]
+    return parts[0].unionByName(parts[1])
+
+
+def catch_up(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Bring facts and mart up to date with all reports that wait as pages or lake files.
+
+    New reports are stored in the lake, the whole lake is merged into the facts report by report, and the mart is refreshed
+    in the months whose facts changed. Returns each country's monthly rows, value and rank in the mart before and after.
+    A second run changes nothing.
+    """
+    before = stored(reports.country_standing(wh.read("mart_imports"), "before"), "standing-before")
+    states = stored(fact_states(wh), "facts-before")
+    store_all(wh, pages)
+    lake = wh.read("raw_files").where(F.col("path").endswith(".csv") & ingest.folder_period(F.col("path"))[0].isNotNull())
+    tokens = stored(ingest.tokenize(lake), "lake-files")
+    write_skipped(wh, tokens, lake_months(wh))
+    replace_reports(wh, stored(ingest.load_rows(tokens), "lake-rows"))
+    changed = fact_states(wh).join(states, ["table_name", "report_date", "n", "state"], "left_anti")
+    dates = [r.report_date for r in changed.select("report_date").distinct().collect()]
+    if dates:
+        refresh_mart(wh, dates)
+    after = reports.country_standing(wh.read("mart_imports"), "after")
+    counts = [F.coalesce(f"rows_{when}", F.lit(0)).cast("long").alias(f"rows_{when}") for when in ("before", "after")]
+    return before.join(after, ["report_date", "country_name"], "full").select(
+        "report_date", "country_name", *counts, "value_before", "value_after", "rank_before", "rank_after")
+
+
 def publish_staging_views(wh: Warehouse) -> list[str]:
     """Publish the staged facts as the views stg_imports_usd and stg_imports_quantity; returns their full names.
 
@@ -310,6 +347,15 @@ def rebuild(wh: Warehouse, pages: DataFrame, mapping: DataFrame) -> DataFrame:
         "usd_rows", "quantity_rows", "mart_rows")), "total_usd")
 
 
+def write_completed_months(wh: Warehouse, usd: DataFrame) -> DataFrame:
+    """Write ``completed_months``, the value of every country and month with estimates where no report is; returns both figures."""
+    months = stored(completion.estimate_missing_months(usd), "month-estimates")
+    write_result(wh, "completed_months", months.select(
+        "country_name", "report_date", F.coalesce("actual_usd", "estimate_usd").alias("value_usd"),
+        F.col("actual_usd").isNull().alias("is_estimate")))
+    return months
+
+
 def apply_report_revisions(wh: Warehouse, pages: DataFrame) -> DataFrame:
     """Bring loaded reports up to date with figures that were fetched after their lake object was stored.
 
