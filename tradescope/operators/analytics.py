@@ -7,11 +7,11 @@ mart rows, and windows only ever run over those bounded aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradescope.functions import exact_sum, round_half_up
-from tradescope.operators.mart import null_safe_join
+from tradescope.operators.mart import null_safe_join, value_range
 
 VALUE = "month_curr_year_usd"
 QTY = "month_curr_year_qty"
@@ -185,20 +185,25 @@ def approx_price_quantiles(mart: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def lower_median(rows: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
-    """Exact lower median (the floor((n+1)/2)-th smallest value) per group.
+    """Exact lower median (the floor((n+1)/2)-th smallest value) per group; NULL groups are left out.
 
-    Repeated values collapse into counts first; a running sum over the sorted
-    distinct values then finds the first value whose cumulative count reaches
-    the target rank. The running sum streams, so a large group spills to disk
-    instead of being held in memory.
+    Repeated values collapse into counts first. Counts per narrow range of
+    values tell which range holds the median, and only the values of that
+    range are put in order, so no task holds a whole group.
     """
-    counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    sizes = counts.groupBy(*group).agg(F.sum("_c").alias("_n"))
-    running = (Window.partitionBy(*group).orderBy(value)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = counts.select(*group, value, F.sum("_c").over(running).alias("_cum"))
-    return (cum.join(sizes, group)
-            .where(F.col("_cum") >= F.floor((F.col("_n") + 1) / 2))
+    counts = (rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_range", value_range(value)))
+    ranges = counts.groupBy(*group, "_range").agg(F.sum("_c").alias("_c"))
+
+    def up_to(order: str) -> Column:
+        return F.sum("_c").over(Window.partitionBy(*group).orderBy(order)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    middle = F.floor((F.sum("_c").over(Window.partitionBy(*group)) + 1) / 2)
+    holding = (ranges.select(*group, "_range", (middle - up_to("_range") + F.col("_c")).alias("_place"), "_c")
+               .where((F.col("_place") > 0) & (F.col("_place") <= F.col("_c"))).drop("_c"))
+    return (counts.join(holding, [*group, "_range"]).select(*group, value, "_place", up_to(value).alias("_upto"))
+            .where(F.col("_upto") >= F.col("_place"))
             .groupBy(*group).agg(F.min(value).alias(name)))
 
 

@@ -65,19 +65,33 @@ def rank_commodities(code_totals: DataFrame) -> DataFrame:
     return ranked.withColumn("commodity_rank", F.dense_rank().over(w).cast("bigint"))
 
 
+def value_range(value: str) -> Column:
+    """A number for the range that a value lies in; ranges are in the order of their values and 0.1 % wide."""
+    size = F.floor(F.least(F.log(F.abs(value)), F.lit(800.0)) * 1024) + 2 ** 20  # no double has a logarithm of 800
+    return F.signum(value) * size
+
+
 def value_ranks(rows: DataFrame, group: list[str], value: str, rank_name: str) -> DataFrame:
     """Competition rank of ``value`` (largest first, NULL last) within ``group``.
 
     Computed as 1 + the number of rows in the group with a strictly larger
     value, over per-value counts: repeated values collapse in the map-side
-    partial aggregation, so the window sees one row per distinct value.
+    partial aggregation. Values are ranked within narrow ranges, to which the
+    counts of the ranges above are added, so no task holds a whole group.
     """
-    counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    before = (Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return counts.select(
-        *group, value,
-        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("bigint").alias(rank_name))
+    def above(part: list[str], order: str) -> Column:
+        before = (Window.partitionBy(*part).orderBy(F.col(order).desc_nulls_last())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(F.sum("_n").over(before), F.lit(0))
+
+    counts = (rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_range", value_range(value)))
+    ranged = [*group, "_range"]
+    carried = (counts.groupBy(*ranged).agg(F.sum("_n").alias("_n"))
+               .select(*ranged, above(group, "_range").alias("_carried")))
+    within = counts.select(*ranged, value, above(ranged, value).alias("_within"))
+    return null_safe_join(within, carried, ranged).select(
+        *group, value, (F.col("_within") + F.col("_carried") + 1).cast("bigint").alias(rank_name))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

@@ -159,9 +159,10 @@ class Warehouse:
         filled = {tuple(r) for r in rows.select(*parts).distinct().collect()}
         types = {f.name: f.dataType.simpleString() for f in self._schemas[name].fields}
         nulls = ", ".join(f"CAST(NULL AS {types[c]}) AS `{c}`" for c in cols if c not in parts)
+        # Only months that still hold old rows need a statement of their own.
+        outdated = {tuple(r) for r in self.read(name).select(*parts).distinct().collect()} - filled
         for spec in chosen:
-            key = tuple(spec[p] for p in parts)
-            if key in filled:
+            if tuple(spec[p] for p in parts) not in outdated:
                 continue
             clause = ", ".join(f"{p} = {_literal(spec[p])}" for p in parts)
             self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({clause}) "
