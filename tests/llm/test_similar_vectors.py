@@ -1,10 +1,11 @@
 """Vector links against all pairs in double precision."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tradescope.llm import similar_vectors
-from tradescope.llm.similar_vectors import link_vectors
+from tradescope.llm.similar_vectors import link_blocks, link_vectors, pack
 
 
 @pytest.mark.parametrize("block", [4096, 60])
@@ -33,3 +34,15 @@ def test_same_links_as_all_pairs(spark, monkeypatch, block):
 
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("found", [1, 1 << 20])
+def test_a_task_returns_each_vector_once(monkeypatch, found):
+    """However many pairs of blocks a task compares, what it returns grows with its vectors only."""
+    monkeypatch.setattr(similar_vectors, "FOUND", found)
+    blocks = [pack(pa.table({"size": [2, 2], "block": [k, k], "node": [2 * k, 2 * k + 1], "copies": [1, 1 + k],
+                             "vector": [[1.0, 0.0], [1.0, 0.01 * k]]})).to_pylist()[0] for k in range(3)]
+    pairs = [{**a, "other": b["block"], **{f"other_{x}": b[x] for x in ("ids", "copies", "vectors")}}
+             for a in blocks for b in blocks if a["block"] <= b["block"]]
+    rows = pa.Table.from_batches(link_blocks(pa.Table.from_pylist(pairs).to_batches(2))).to_pylist()
+    assert [(r["node"], r["n"], r["other"]) for r in rows] == [(0, 8, 0), (1, 8, 0), (2, 8, 0), (3, 7, 0), (4, 8, 0), (5, 6, 0)]

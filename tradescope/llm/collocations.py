@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradescope.llm.bit_table import bit_table, may_hold
 from tradescope.llm.flat import LOWER, MULTIPLIER, hash_spans, mix, pieces, spans_where
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 

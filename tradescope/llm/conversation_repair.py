@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.session import stored
 
 DELETE, INSERT, REROLE, CUT_SHORT = 3, 2, 2, 1

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tradescope.llm.flat import hash_runs, leftmost_minimum, pieces, sums_between, words
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 

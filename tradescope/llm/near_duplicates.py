@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope.llm.flat import MULTIPLIER, hash_runs, hash_values, mix, pieces, words
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.operators.graph import connected_components
 from tradescope.session import stored
 from tradescope.sources.tables import read_table

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradescope.llm.flat import pieces
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.llm.tokens import PIECE_BYTES, read_definition, word_tokenizer
 from tradescope.session import stored
 from tradescope.sources.tables import read_table

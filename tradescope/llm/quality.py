@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from tradescope.llm.flat import pieces
 from tradescope.llm.labelled import id_remainder, labelled_sample
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.sources.tables import read_table
 
 #: Most labelled texts that the network is trained on, half of each label.

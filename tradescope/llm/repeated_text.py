@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradescope.llm.flat import BYTE_CODES, MULTIPLIER, hash_values, leftmost_minimum, mix, pieces
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
 

@@ -2,8 +2,9 @@
 
 Vectors are scaled to length one and rounded to eight-bit steps. The rounding error of each vector
 bounds how far the product of two rounded vectors can be from their cosine, so only pairs that may
-reach the threshold are computed in double precision. Distinct vectors are dealt into blocks, and each
-pair of blocks is one row of work; copies of a vector are counted, not compared.
+reach the threshold are computed in double precision. Distinct vectors are dealt into blocks, which are
+stored once; tasks read the blocks that they compare from there, so that no copies of them are shuffled.
+Copies of a vector are counted, not compared.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.operators.graph import connected_components
 from tradescope.session import stored
 from tradescope.sources.tables import read_table
@@ -24,6 +25,8 @@ COSINE = 0.95
 BLOCK = 4096
 #: Rows of a block multiplied at once, to bound memory.
 STRIP = 256
+#: Linked vectors after which a task adds up what it found for each of them.
+FOUND = 1 << 20
 
 
 def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,26 +85,45 @@ def pack(table: pa.Table) -> pa.Table:
                      "vectors": [flat.tobytes()]})
 
 
+def link_pair(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For two blocks: the linked vectors, how many vectors each links to there, and one that it leads to."""
+    ids, copies, vectors = ([np.frombuffer(row[side + name], kind) for side in ("", "other_")]
+                            for name, kind in (("ids", "<i8"), ("copies", "<i8"), ("vectors", "<f8")))
+    a, b = linked(*(x.reshape(-1, row["size"]) for x in vectors))
+    n = len(ids[0])
+    if row["block"] == row["other"]:
+        a, b = a[a != b], b[a != b]
+        count = np.bincount(a, copies[0][b], n)
+        every = ids[0]
+    else:
+        count = np.concatenate([np.bincount(a, copies[1][b], n), np.bincount(b, copies[0][a], len(ids[1]))])
+        every, b = np.concatenate(ids), b + n
+    some = np.flatnonzero(count)
+    return every[some], count[some].astype(np.int64), every[spanning(a, b)[some]]
+
+
+def added_up(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One entry for each vector of ``found``: its links in all, and the smallest vector that it leads to."""
+    nodes, counts, others = map(np.concatenate, zip(*found))
+    every, at = np.unique(np.concatenate([nodes, others]), return_inverse=True)
+    a, b = at[:len(nodes)], at[len(nodes):]
+    total = np.zeros(len(every), np.int64)
+    np.add.at(total, a, counts)
+    return every, total, every[spanning(a, b)]
+
+
 @frees_memory
 def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair of blocks: how many vectors each vector links to there, and one that it leads to."""
+    """For each vector of a task's pairs of blocks that has links there: their number, and a vector that it leads to."""
+    found, size = [], 0
     for batch in batches:
-        for row in batch.to_pylist():
-            ids, copies, vectors = ([np.frombuffer(row[side + name], kind) for side in ("", "other_")]
-                                    for name, kind in (("ids", "<i8"), ("copies", "<i8"), ("vectors", "<f8")))
-            a, b = linked(*(x.reshape(-1, row["size"]) for x in vectors))
-            n = len(ids[0])
-            if row["block"] == row["other"]:
-                a, b = a[a != b], b[a != b]
-                count = np.bincount(a, copies[0][b], n)
-                every = ids[0]
-            else:
-                count = np.concatenate([np.bincount(a, copies[1][b], n), np.bincount(b, copies[0][a], len(ids[1]))])
-                every, b = np.concatenate(ids), b + n
-            some = np.flatnonzero(count)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(every[some]), pa.array(count[some].astype(np.int64)), pa.array(every[spanning(a, b)[some]])],
-                ["node", "n", "other"])
+        for k in range(batch.num_rows):
+            found.append(link_pair(batch.slice(k, 1).to_pylist()[0]))
+            size += len(found[-1][0])
+            if size >= FOUND:
+                found, size = [added_up(found)], 0
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in added_up(found)], ["node", "n", "other"])
 
 
 def link_vectors(vectors: DataFrame) -> DataFrame:
@@ -123,10 +145,11 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     blocks = stored(nodes.select(F.size("vector").alias("size"), "node", "copies", "vector", F.pmod(
         F.xxhash64("node"), F.lit(n_blocks)).cast("int").alias("block")).groupBy("size", "block").applyInArrow(
         pack, "size long, block long, ids binary, copies binary, vectors binary"), "blocks")
-    others = blocks.withColumnsRenamed({"block": "other", **{x: f"other_{x}" for x in ("ids", "copies", "vectors")}})
-    pairs = blocks.withColumn("other", F.explode(F.sequence("block", F.lit(n_blocks - 1).cast("long")))).join(others, ["size", "other"])
-    links = stored(pairs.repartition(max(12, n_blocks * 2), "block", "other").mapInArrow(
-        link_blocks, "node long, n long, other long"), "links")
+    others = blocks.withColumnsRenamed({name: f"other_{name}" for name in ("size", "ids", "copies", "vectors")} | {"block": "other"})
+    # This join reads the other side's files for each part of one side; any other would write a copy of a block for each pair.
+    pairs = blocks.hint("shuffle_replicate_nl").join(
+        others, (F.col("size") == F.col("other_size")) & (F.col("block") <= F.col("other")))
+    links = stored(pairs.mapInArrow(link_blocks, "node long, n long, other long"), "links")
     components = connected_components(links.select(F.col("node").alias("src"), F.col("other").alias("dst")))
     found = (nodes.join(links.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").join(components, "node", "left")
              .select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

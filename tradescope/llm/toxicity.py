@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradescope.llm.flat import BYTE_CODES, pieces
 from tradescope.llm.labelled import id_remainder, labelled_sample
-from tradescope.llm.memory import frees_memory
+from tradescope.memory import frees_memory
 from tradescope.sources.tables import read_table
 
 #: Most labelled texts that the model is trained on, half of each label.
