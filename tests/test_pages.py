@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
+
 from tradescope.operators import catalogue, extract
+from tradescope.sources import html
 
 # Invented report page: a notes table first, entities, a colspan total row in the footer.
 REPORT = (
@@ -110,3 +113,25 @@ def test_catalogue(spark):
     assert got == {"10": "ALPHA", "11": "BETA (OLD)"}
     conflicts = {(r.country_code, r.country_name) for r in catalogue.country_code_conflicts(forms).collect()}
     assert conflicts == {("11", "BETA"), ("11", "BETA (OLD)")}
+
+
+def test_rows_of_few_pages_are_held_at_once(monkeypatch):
+    monkeypatch.setattr(html, "PIECE", 2 * len(REPORT))
+    seen = []
+    monkeypatch.setattr(html, "parse_report_page", lambda *page, parse=html.parse_report_page: seen.append(page[0]) or parse(*page))
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(7)), "html": [REPORT] * 7})
+    held = []
+
+    class Pages:
+        """Runs the function of a map over one batch."""
+        columns = ["page_id", "html"]
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, work, _):
+            return work(iter([pages]))
+
+    for batch in html.report_table_rows(Pages()):
+        held.append((len(seen), batch.num_rows))
+    assert held == [(2, 6), (4, 6), (6, 6), (7, 3)]
