@@ -92,3 +92,17 @@ def test_crowded_buckets_lose_no_links(spark, monkeypatch):
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
     assert found == {k: k if k < 400 else k - 400 for k in range(500)}
+
+
+def test_texts_that_share_one_crowded_bucket_are_compared(spark, monkeypatch):
+    """A short text is similar to many longer ones, which are not similar to each other; few share many sketches with it."""
+    monkeypatch.setattr(near_duplicates, "CROWDED", 8)
+    texts = ["a b c d e f g h"] + [f"a b c d e f g h w{k}" for k in range(300)]  # made up
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0] + [len(t) for t in texts])
+    runs, begins, *_ = near_duplicates.runs_of_words(np.frombuffer(data, np.uint8), offsets)
+    shared = (lambda x: (x == x[0]).sum(1))(near_duplicates.sketches(runs, begins))
+    assert (shared == 1).any()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert {k for k in found if found[k] == 0} == set(np.flatnonzero(shared).tolist())

@@ -32,16 +32,15 @@ PICKED = 4
 SKETCHES = 24
 #: Rounds in which every bucket compares its texts with one of them, before texts still apart are compared with each other.
 ROUNDS = 2
-#: Texts of other classes in its bucket whose parities a text is held against, on average. Where there are more, the bucket
-#: is split by further sketches that its texts share, up to so many in all; similar texts share about ten. A split writes
-#: dozens of rows for each text, which costs as much as some thousand comparisons of parities.
-CROWDED = 4096
-MOST_SHARED = 4
+#: Texts on each side of a task that compares parities. Larger buckets are dealt into tiles of so many; this changes no result.
+CROWDED = 16384
 #: Bits, in words of 64, that tell for each of so many bins whether an odd number of a text's runs falls in it. With
 #: fewer, long texts that share a common passage would pass for similar and be compared in vain.
 PARITY_WORDS = 32
 #: Each word has a column, as code that looks into arrays gets too long for the JVM to compile it.
 PARITIES = [f"parity_{k}" for k in range(PARITY_WORDS)]
+#: Names of a text's columns where it is the second of a pair.
+AS_OTHER = {"node": "other", "component": "other_component", "n_runs": "other_runs"} | {name: f"other_{name}" for name in PARITIES}
 LAST = np.uint64(2 ** 64 - 1)
 
 
@@ -178,35 +177,34 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("src", "dst", "text", "other").mapInArrow(align, "src long, dst long")
 
 
-def crowding(placed: DataFrame) -> DataFrame:
-    """``bucket`` and ``crowded`` for each bucket with several classes: whether a text has too many of other classes beside it."""
-    classes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    sizes = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("alike"),
-                                          F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    return sizes.select("bucket", (F.col("n") - F.col("alike") / F.col("n") > CROWDED).alias("crowded"))
+def bucket_sizes(placed: DataFrame) -> DataFrame:
+    """``bucket``, its largest class ``main``, and the numbers of tiles for its other texts and for all of them."""
+    classes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = classes.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+    return sizes.select("bucket", F.col("main.component").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / CROWDED).alias("tiles"),
+                        F.ceil(F.col("n") / CROWDED).alias("other_tiles"))
 
 
-def split_buckets(mixed: DataFrame) -> DataFrame:
-    """node, component and ``bucket``: the buckets (k, sketch) of ``mixed``, with the crowded ones split.
+def pairs_in_buckets(placed: DataFrame, outlines: DataFrame) -> DataFrame:
+    """All pairs (node, other) of texts that share a bucket, are in different classes and can be similar.
 
-    Many different texts that hold one common passage share a sketch, but hardly ever several. So texts of a crowded
-    bucket only stay together where they share another sketch, whose bucket is crowded too or has compared them anyway.
+    The texts outside the largest class of their bucket are held against all texts there. Both sides are dealt into
+    tiles, so that no task has to compare a whole crowded bucket.
     """
-    columns = ["node", "component", "bucket"]
-    placed = mixed.select("node", "component", F.xxhash64("k", "sketch").alias("bucket"), F.col("k").alias("last"))
-    sized = stored(placed.join(crowding(placed), "bucket"), "sized")
-    small, crowded = sized.where("not crowded").select(columns), sized.where("crowded").drop("crowded")
-    own = stored(crowded.groupBy("node").agg(F.collect_list(F.struct("last", "bucket")).alias("own")), "crowded-sketches")
-    for _ in range(MOST_SHARED - 1):
-        if crowded.isEmpty():
-            return small
-        further = stored(crowded.join(own, "node").withColumn("next", F.explode(F.filter(
-            "own", lambda x: x["last"] > F.col("last")))).select(
-                "node", "component", F.xxhash64("bucket", "next.bucket").alias("bucket"), "next.last"), "shared-sketches")
-        sized = stored(further.join(crowding(further), "bucket"), "sized")
-        small = small.union(sized.where("not crowded").select(columns))
-        crowded = sized.where("crowded").drop("crowded")
-    return small.union(crowded.select(columns))
+    mixed = stored(placed.join(bucket_sizes(placed), "bucket").join(outlines, "node"), "mixed")
+
+    def tile(count: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    some = mixed.where("component != main").withColumn("tile", tile("tiles")).withColumn("other_tile", every("other_tiles"))
+    others = mixed.where("tiles > 0").withColumn("other_tile", tile("other_tiles")).withColumn("tile", every("tiles")).drop(
+        "main", "tiles", "other_tiles").withColumnsRenamed(AS_OTHER)
+    once = (F.col("other_component") == F.col("main")) | (F.col("node") < F.col("other"))
+    return some.join(others, ["bucket", "tile", "other_tile"]).where(
+        (F.col("component") != F.col("other_component")) & once & may_be_similar()).select("node", "other")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -214,8 +212,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Texts with the same words are one class, texts without words among them; null texts count as empty.
     In each bucket of texts that share a sketch, all are first compared with one of them; texts that are
-    then still in different classes are compared with each other, in crowded buckets if they share further
-    sketches. Only pairs that can be similar by their parities ever meet their texts.
+    then still in different classes are compared with each other, however many they are. Only pairs that can be similar by their parities ever meet their texts.
     """
     sketched = stored(sketch_documents(docs.where("doc_id is not null")), "sketches")
     same = sketched.groupBy("one", "two")
@@ -227,9 +224,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     needed = stored(members.select("node").distinct(), "needed")
     outlines = stored(texts.select("node", "n_runs", *(F.col("parity")[k].alias(name) for k, name in enumerate(PARITIES))).join(
         needed, "node"), "outlines")
-    as_other = {"node": "other", "component": "other_component", "n_runs": "other_runs"} | {
-        name: f"other_{name}" for name in PARITIES}
-    others = outlines.withColumnsRenamed(as_other)
+    others = outlines.withColumnsRenamed(AS_OTHER)
     whole = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(
         needed.toDF("doc_id"), "doc_id"), "texts").dropDuplicates(["doc_id"])
     classes = needed.withColumn("component", F.col("node"))
@@ -246,10 +241,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             pairs = placed.join(leads, ["k", "sketch"]).where(apart).select("node", "other").distinct().join(
                 outlines, "node").join(others, "other").where(may_be_similar())
         else:  # all texts of the buckets that still hold several classes
-            mixed = split_buckets(placed.join(leads.select("k", "sketch"), ["k", "sketch"]))
-            mixed = stored(mixed.join(outlines, "node"), "mixed")
-            pairs = mixed.join(mixed.withColumnsRenamed(as_other), "bucket").where(
-                apart & (F.col("node") < F.col("other")) & may_be_similar())
+            mixed = placed.join(leads.select("k", "sketch"), ["k", "sketch"]).select(
+                "node", "component", F.xxhash64("k", "sketch").alias("bucket"))
+            pairs = pairs_in_buckets(mixed, outlines)
         pairs = pairs.select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst")).distinct()
         found = stored(compare(stored(pairs, "pairs"), whole), "links")
         links = found if links is None else links.union(found)
