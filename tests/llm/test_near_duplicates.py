@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tradescope.llm import near_duplicates
 from tradescope.llm.near_duplicates import near_duplicate_classes, similarity
@@ -106,3 +107,13 @@ def test_texts_that_share_one_crowded_bucket_are_compared(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
     assert {k for k in found if found[k] == 0} == set(np.flatnonzero(shared).tolist())
+
+
+@pytest.mark.parametrize("crowded", [3, 16384])
+def test_pairs_do_not_depend_on_the_size_of_tiles(spark, monkeypatch, crowded):
+    monkeypatch.setattr(near_duplicates, "CROWDED", crowded)
+    rows = [(k, 0 if k < 12 else k % 7, b) for b in (1, 2) for k in range(b, 30, b)]
+    placed = spark.createDataFrame(rows, "node long, component long, bucket long")
+    outlines = spark.range(30).selectExpr("id node", "10L n_runs", *(f"0L {name}" for name in near_duplicates.PARITIES))
+    found = [tuple(sorted(r)) for r in near_duplicates.pairs_in_buckets(placed, outlines).collect()]
+    assert sorted(found) == sorted((a[0], b[0]) for a, b in combinations(rows, 2) if a[2] == b[2] and a[1] != b[1])
